@@ -49,7 +49,7 @@ def coin_symbol(coin_id: Column, tickers: dict[str, str] | None = None) -> Colum
 
 
 def _times(arr: Column) -> Column:
-    return F.transform(arr, lambda p: p[0])
+    return F.transform(arr, lambda p: F.get(p, 0))
 
 
 def parse_market_charts(charts: DataFrame) -> DataFrame:
@@ -90,10 +90,10 @@ def market_chart_points(charts: DataFrame, drop_trailing_quote: bool = True) ->
         pts = pts.filter(F.col("pos") < F.col("n") - 1)
     return pts.select(
         "payload_id", "symbol", "fetched_at", "pos",
-        utc_date_of_millis(F.col("pt.prices")[0].cast("long")).alias("price_date"),
-        F.col("pt.prices")[1].alias("open_price_usd"),
-        F.col("pt.total_volumes")[1].alias("total_volume_usd"),
-        F.col("pt.market_caps")[1].alias("market_cap_usd"))
+        utc_date_of_millis(F.get(F.col("pt.prices"), 0).cast("long")).alias("price_date"),
+        F.get(F.col("pt.prices"), 1).alias("open_price_usd"),
+        F.get(F.col("pt.total_volumes"), 1).alias("total_volume_usd"),
+        F.get(F.col("pt.market_caps"), 1).alias("market_cap_usd"))
 
 
 def parse_daily_bars(payloads: DataFrame) -> DataFrame:
