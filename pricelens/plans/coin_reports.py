@@ -287,3 +287,17 @@ SELECT symbol, price_date, strftime(price_date, '%m/%d/%Y') AS date_text,
 FROM coin_history
 WHERE symbol IN ('VLR', 'KTO') AND price_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 """
+
+
+def approx_change_percentiles(spark: SparkSession, data_dir: str,
+                              accuracy: int = 1000) -> DataFrame:
+    """Per coin, the 5th, 50th and 95th percentiles of daily changes (rank error 1/accuracy).
+
+    ``percentile_approx`` keeps a bounded quantile sketch per symbol that merges
+    map-side, so no symbol's changes are ever gathered in one place.
+    """
+    c = _changes(spark, data_dir).filter(F.col("change_perc").isNotNull())
+    q = F.percentile_approx("change_perc", [0.05, 0.5, 0.95], accuracy)
+    return (c.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_changes"), q.alias("_q"))
+            .select("symbol", "n_changes", F.get("_q", 0).alias("p05"),
+                    F.get("_q", 1).alias("p50"), F.get("_q", 2).alias("p95")))
