@@ -27,3 +27,17 @@ def append_rows(df: DataFrame, path: str) -> None:
     failed or retried task never leaves a partial batch behind.
     """
     df.write.mode("append").parquet(path)
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing
+    the plan) and lets several later steps share one computation; unlike an
+    uncached ``checkpoint()`` the plan runs only once.
+    """
+    from pricelens.session import work_path
+
+    path = work_path(spark, f"stage-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
