@@ -181,16 +181,21 @@ def walk_forward_windows(prices: DataFrame, test_rows: int = TEST_ROWS,
     For test row i >= ``warm_up``, the window is the actual test opens
     ``t[i-15..i-2]`` and the estimate is for row i-1; the display date is row
     i+1's date, or the last test date plus one day.  All windows are actuals,
-    so every row is scored independently.
+    so every row is scored independently.  Each row also carries the open shown
+    on its display date and the open of test row ``warm_up`` (the anchor).
     """
     split = holdout_split(prices, test_rows).filter(F.col("split") == "test")
     w = Window.partitionBy("symbol").orderBy("test_index")
     full = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
+    anchor = F.max(F.when(F.col("test_index") == warm_up, F.col("open_price_usd"))).over(
+        Window.partitionBy("symbol"))
     rows = split.select(
         "symbol", "test_index", full.alias("_n"),
         F.lag("price_date", 1).over(w).alias("target_date"),
         F.lag("open_price_usd", 1).over(w).alias("actual"),
         F.coalesce(F.lead("price_date", 1).over(w), F.date_add("price_date", 1)).alias("display_date"),
+        F.lead("open_price_usd", 1).over(w).alias("actual_at_display"),
+        anchor.alias("anchor_open"),
         F.collect_list("open_price_usd").over(w.rowsBetween(-warm_up, -2)).alias("window"))
     return rows.filter((F.col("_n") == test_rows) & (F.col("test_index") >= warm_up)
                        & (F.size("window") == size)).drop("_n")

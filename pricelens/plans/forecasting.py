@@ -7,7 +7,7 @@ actual opens only, so scoring is fully parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators import modeling as M
@@ -50,39 +50,47 @@ def price_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares model over all coins' training windows."""
-    windows = M.training_windows(_prices(spark, data_dir)).withColumn("_all", F.lit("all"))
-    fitted = M.fit_least_squares(windows, F.col("_all")).withColumnRenamed("key", "_all")
-    n_sym = windows.agg(F.count_distinct("symbol").alias("n_symbols")).withColumn("_all", F.lit("all"))
-    out = M.with_rmse(fitted, windows, ["_all"]).join(n_sym, "_all")
-    return out.select("n_windows", "n_symbols", "intercept", "coefficients", "train_rmse")
+    windows = M.training_windows(_prices(spark, data_dir))
+    fitted = M.fit_least_squares(windows, F.lit("all")).first()
+    if fitted is None:
+        schema = "n_windows bigint, n_symbols bigint, intercept double, coefficients array<double>, train_rmse double"
+        return spark.createDataFrame([], schema)
+    # One model of eleven numbers: applied as literals, no join needed.
+    coefs = F.array(*[F.lit(float(c)) for c in fitted["coefficients"]])
+    resid = F.col("target") - M.predict(F.col("features"), F.lit(float(fitted["intercept"])), coefs)
+    return windows.agg(
+        F.count(F.lit(1)).alias("n_windows"), F.count_distinct("symbol").alias("n_symbols"),
+        F.lit(float(fitted["intercept"])).alias("intercept"), coefs.alias("coefficients"),
+        F.sqrt(F.avg(F.pow(resid, 2))).alias("train_rmse"))
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices = _prices(spark, data_dir)
+    models = price_models_frame(spark, data_dir).select("symbol", "intercept", "coefficients")
+    rows = M.walk_forward_windows(prices).join(models, "symbol")
+    pred = M.predict(M.fractal_features(F.col("window")), F.col("intercept"), F.col("coefficients"))
+    return rows.select("symbol", F.col("test_index").cast("int"), "target_date", "display_date",
+                       "actual", pred.alias("predicted"), "actual_at_display", "anchor_open")
 
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's model scored on its test rows after a warm-up of fifteen rows."""
-    prices = _prices(spark, data_dir)
-    models = price_models_frame(spark, data_dir).select("symbol", "intercept", "coefficients")
-    rows = M.walk_forward_windows(prices)
-    scored = rows.join(models, "symbol")
-    pred = M.predict(M.fractal_features(F.col("window")), F.col("intercept"), F.col("coefficients"))
-    return scored.select("symbol", F.col("test_index").cast("int"), "target_date", "display_date",
-                         "actual", pred.alias("predicted"))
+    return _scored(spark, data_dir).select("symbol", "test_index", "target_date", "display_date",
+                                           "actual", "predicted")
 
 
 def anchored_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions rescaled so the first equals the actual open, lined up by display date."""
-    preds = walk_forward_forecast(spark, data_dir)
-    test = M.holdout_split(_prices(spark, data_dir)).filter(F.col("split") == "test")
-    anchor = test.filter(F.col("test_index") == M.WARM_UP).select(
-        "symbol", F.col("open_price_usd").alias("_t15"))
-    first_pred = preds.filter(F.col("test_index") == M.WARM_UP).select(
-        "symbol", F.col("predicted").alias("_p15"))
-    at_display = test.select("symbol", F.col("price_date").alias("display_date"),
-                             F.col("open_price_usd").alias("actual_at_display"))
-    factor = F.try_divide(F.col("_t15"), F.col("_p15"))
-    return (preds.join(anchor, "symbol").join(first_pred, "symbol")
-            .join(at_display, ["symbol", "display_date"], "left")
-            .select("symbol", "test_index", "display_date", "actual_at_display",
-                    (F.col("predicted") * factor).alias("scaled")))
+    """Predictions rescaled so the first equals the actual open, lined up by display date.
+
+    The factor comes from a window over each coin's 25 scored rows, so the
+    scoring runs once.
+    """
+    scored = _scored(spark, data_dir)
+    first = F.max(F.when(F.col("test_index") == M.WARM_UP, F.col("predicted"))).over(
+        Window.partitionBy("symbol"))
+    factor = F.try_divide(F.col("anchor_open"), first)
+    return scored.select("symbol", "test_index", "display_date", "actual_at_display",
+                         (F.col("predicted") * factor).alias("scaled"))
 
 
 def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
