@@ -19,9 +19,14 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def strip_spaces(c: Column) -> Column:
+    """Remove leading and trailing white space; a cheap path when there is none."""
+    return F.when(c.rlike(r"^\s|\s$"), strip_ws(c)).otherwise(c)
+
+
 def clean_money(c: Column) -> Column:
     """``$1,234.50`` -> ``1234.50``: drops dollar signs and thousands commas."""
-    return strip_ws(F.regexp_replace(c, r"[$,]", ""))
+    return strip_spaces(F.translate(c, "$,", ""))
 
 
 def clean_percent(c: Column) -> Column:
