@@ -98,32 +98,61 @@ def sheet_rows(data: bytes, sheet: str) -> list[list]:
 
 LEDGER_SHEET_SCHEMA = T.StructType([
     T.StructField("workbook", T.StringType()), T.StructField("row_num", T.IntegerType()),
+    T.StructField("symbol", T.StringType()),
     T.StructField("trade_date", T.TimestampType()), T.StructField("type", T.StringType()),
     T.StructField("amount", T.DoubleType()), T.StructField("price", T.DoubleType()),
-    T.StructField("fee", T.DoubleType())])
+    T.StructField("fee", T.DoubleType()), T.StructField("memo", T.StringType())])
 
 
-def _ledger_reader(sheet: str, columns: list[str], nrows: int | None):
+def _as_float(x):
+    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+
+def _as_text(x):
+    if x is None:
+        return None
+    if isinstance(x, float) and x.is_integer():
+        return str(int(x))
+    return str(x)
+
+
+def _as_time(x):
+    if isinstance(x, float):
+        # Workbook dates are day serials; round to the millisecond they can hold.
+        return (_EXCEL_EPOCH + timedelta(days=x)).replace(microsecond=0) + timedelta(
+            milliseconds=round(((_EXCEL_EPOCH + timedelta(days=x)).microsecond) / 1000))
+    if isinstance(x, str):
+        t = pd.to_datetime(x, errors="coerce")
+        return None if pd.isna(t) else t.to_pydatetime().replace(tzinfo=None)
+    return None
+
+
+def _ledger_reader(root: str, sheet: str, columns: list[str], symbol: str | None,
+                   symbol_column: str | None, memo_column: str | None, nrows: int | None):
+    base = re.sub(r"^[a-z]+:", "", root).rstrip("/") + "/"
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                local = re.sub(r"^[a-z]+:", "", path)
+                name = local[len(base):] if local.startswith(base) else local.rsplit("/", 1)[-1]
                 rows = sheet_rows(bytes(content), sheet)
                 if not rows:
                     continue
                 header = [str(h).strip() if h is not None else "" for h in rows[0][1]]
-                idx = [header.index(c) for c in columns]
+                wanted = list(columns) + [c for c in (symbol_column, memo_column) if c]
+                idx = {c: header.index(c) for c in wanted}
                 body = rows[1:] if nrows is None else rows[1:1 + nrows]
                 for num, vals in body:
-                    got = [vals[i] if i < len(vals) else None for i in idx]
-                    when, kind, amount, price, fee = got
-                    if isinstance(when, float):
-                        when = _EXCEL_EPOCH + timedelta(days=when)
-                    elif isinstance(when, str):
-                        when = pd.to_datetime(when, errors="coerce")
-                        when = None if pd.isna(when) else when.to_pydatetime()
-                    out.append((path.rsplit("/", 1)[-1], num, when, kind,
-                                *[x if isinstance(x, float) else None for x in (amount, price, fee)]))
+                    def cell(c):
+                        i = idx.get(c)
+                        return vals[i] if i is not None and i < len(vals) else None
+                    when, kind, amount, price, fee = (cell(c) for c in columns)
+                    sym = _as_text(cell(symbol_column)) if symbol_column else symbol
+                    memo = _as_text(cell(memo_column)) if memo_column else None
+                    out.append((name, num, sym, _as_time(when), _as_text(kind),
+                                _as_float(amount), _as_float(price), _as_float(fee), memo))
             if out:
                 frame = pd.DataFrame(out, columns=LEDGER_SHEET_SCHEMA.fieldNames())
                 frame["trade_date"] = pd.to_datetime(frame["trade_date"]).dt.tz_localize("UTC")
@@ -131,17 +160,22 @@ def _ledger_reader(sheet: str, columns: list[str], nrows: int | None):
     return read
 
 
-def read_ledger_workbooks(spark: SparkSession, path: str, symbol: str, sheet: str = "Sheet1",
+def read_ledger_workbooks(spark: SparkSession, path: str, symbol: str | None = None,
+                          sheet: str = "Sheet1",
                           columns: tuple[str, ...] = ("Date", "type", "amount", "price", "fee"),
-                          nrows: int | None = None) -> DataFrame:
-    """Trade worksheet rows from every .xlsx workbook under ``path`` (one task per file batch).
+                          nrows: int | None = None, symbol_column: str | None = None,
+                          memo_column: str | None = None) -> DataFrame:
+    """Trade worksheet rows from every .xlsx workbook under ``path``.
 
     ``columns`` name the date, type, amount, price and fee headers of ``sheet``;
-    ``nrows`` limits the data rows read per sheet.  Gives the ``ledger_rows``
-    layout (without ``memo``) for one ``symbol``; dates are read as UTC.
+    the symbol is ``symbol`` or, per row, the ``symbol_column`` cell; ``nrows``
+    limits the data rows read per sheet.  ``workbook`` is the file's path
+    under ``path``; dates are read as UTC.  Gives the ``ledger_rows`` layout.
+    Files are read whole (``binaryFile``) and parsed one file at a time in the
+    task that reads them.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    rows = files.select("path", "content").mapInPandas(
-        _ledger_reader(sheet, list(columns), nrows), LEDGER_SHEET_SCHEMA)
-    return rows.select("workbook", "row_num", F.lit(symbol).alias("symbol"), "trade_date", "type",
-                       "amount", "price", "fee", F.lit(None).cast("string").alias("memo"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx") \
+        .option("recursiveFileLookup", True).load(path)
+    return files.select("path", "content").mapInPandas(
+        _ledger_reader(path, sheet, list(columns), symbol, symbol_column, memo_column, nrows),
+        LEDGER_SHEET_SCHEMA)
