@@ -99,3 +99,24 @@ def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_predictions"),
         F.avg(F.pow(F.col("actual") - F.col("predicted"), 2)).alias("mse"))
+
+
+HOLDOUT_SPLIT_SQL = """
+SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS open_price_usd,
+       CASE WHEN rd <= 40 THEN 'test' ELSE 'train' END AS split,
+       CASE WHEN rd <= 40 THEN CAST(LEAST(n, 40) - rd AS INTEGER) END AS test_index
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY price_date DESC) AS rd,
+             COUNT(*) OVER (PARTITION BY symbol) AS n
+      FROM coin_history)
+"""
+
+PRICE_WINDOWS_SQL = """
+SELECT symbol, target_date, window_end_date, "window", target FROM (
+  SELECT symbol, price_date AS target_date,
+         LAG(price_date) OVER (PARTITION BY symbol ORDER BY price_date) AS window_end_date,
+         list(CAST(open_price_usd AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY price_date
+              ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS "window",
+         CAST(open_price_usd AS DOUBLE) AS target
+  FROM coin_history)
+WHERE len("window") = 14
+"""
