@@ -120,3 +120,27 @@ SELECT symbol, target_date, window_end_date, "window", target FROM (
   FROM coin_history)
 WHERE len("window") = 14
 """
+
+
+# The features written out for the default window (n = 14, k_max = 10): only
+# c[0] = A and c[1] = B are non-zero, and the scale is 13 / 40 / 2 = 0.1625.
+FRACTAL_FEATURES_SQL = """
+WITH w AS (
+  SELECT symbol, target_date, "window" AS x, target FROM (""" + PRICE_WINDOWS_SQL + """)
+), m AS (
+  SELECT *, (x[1] * x[1] + x[2] * x[2] + x[3] * x[3] + x[4] * x[4] + x[5] * x[5] + x[6] * x[6] + x[7] * x[7] + x[8] * x[8] + x[9] * x[9] + x[10] * x[10] + x[11] * x[11] + x[12] * x[12] + x[13] * x[13] + x[14] * x[14]) / 14.0 AS msq FROM w
+)
+SELECT symbol, target_date, [
+         ln((abs((x[11]) / 1.0 - (x[1]) / 1.0) + abs((x[11]) / 1.0)) * 0.1625 / (msq + 0.1)) / ln(2),
+         ln((abs((x[11] + x[12]) / 2.0 - (x[1] + x[2]) / 2.0) + abs((x[11] + x[12]) / 2.0)) * 0.1625 / (msq + 0.1)) / ln(3),
+         ln((abs((x[11] + x[12] + x[13]) / 3.0 - (x[1] + x[2] + x[3]) / 3.0) + abs((x[11] + x[12] + x[13]) / 3.0)) * 0.1625 / (msq + 0.1)) / ln(4),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 4.0 - (x[1] + x[2] + x[3] + x[4]) / 4.0) + abs((x[11] + x[12] + x[13] + x[14]) / 4.0)) * 0.1625 / (msq + 0.1)) / ln(5),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 5.0 - (x[1] + x[2] + x[3] + x[4] + x[5]) / 5.0) + abs((x[11] + x[12] + x[13] + x[14]) / 5.0)) * 0.1625 / (msq + 0.1)) / ln(6),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 6.0 - (x[1] + x[2] + x[3] + x[4] + x[5] + x[6]) / 6.0) + abs((x[11] + x[12] + x[13] + x[14]) / 6.0)) * 0.1625 / (msq + 0.1)) / ln(7),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 7.0 - (x[1] + x[2] + x[3] + x[4] + x[5] + x[6] + x[7]) / 7.0) + abs((x[11] + x[12] + x[13] + x[14]) / 7.0)) * 0.1625 / (msq + 0.1)) / ln(8),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 8.0 - (x[1] + x[2] + x[3] + x[4] + x[5] + x[6] + x[7] + x[8]) / 8.0) + abs((x[11] + x[12] + x[13] + x[14]) / 8.0)) * 0.1625 / (msq + 0.1)) / ln(9),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 9.0 - (x[1] + x[2] + x[3] + x[4] + x[5] + x[6] + x[7] + x[8] + x[9]) / 9.0) + abs((x[11] + x[12] + x[13] + x[14]) / 9.0)) * 0.1625 / (msq + 0.1)) / ln(10),
+         ln((abs((x[11] + x[12] + x[13] + x[14]) / 10.0 - (x[1] + x[2] + x[3] + x[4] + x[5] + x[6] + x[7] + x[8] + x[9] + x[10]) / 10.0) + abs((x[11] + x[12] + x[13] + x[14]) / 10.0)) * 0.1625 / (msq + 0.1)) / ln(11)
+       ] AS features, target
+FROM m
+"""
