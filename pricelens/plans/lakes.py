@@ -86,3 +86,28 @@ SELECT replace(symbol, '^', '') || '.csv' AS file_name, price_date AS date,
        open_price_usd, close_price_usd, adj_close_price_usd, volume AS total_volume_usd
 FROM stock_history
 """
+
+
+def _accuracy_sql() -> str:
+    from pricelens.plans.ingest import COIN_CHART_ROWS_SQL
+    from pricelens.plans.pages import DAILY_FORECASTS_SQL
+    return f"""
+WITH f AS ({DAILY_FORECASTS_SQL}),
+incoming AS ({COIN_CHART_ROWS_SQL}),
+lake AS (
+  SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS o FROM coin_history
+  UNION ALL
+  SELECT symbol, price_date, open_price_usd FROM incoming i
+  WHERE NOT EXISTS (SELECT 1 FROM coin_history h WHERE h.symbol = i.symbol AND h.price_date = i.price_date)
+),
+j AS (
+  SELECT f.symbol, CAST(f.target_date - CAST(f.date_pred AS DATE) AS INTEGER) AS horizon,
+         (CAST(f.close_price_usd AS DOUBLE) - l.o) / l.o * 100 AS pe
+  FROM f JOIN lake l ON l.symbol = f.symbol AND l.price_date = f.target_date
+)
+SELECT symbol, horizon, COUNT(*) AS n_forecasts, AVG(abs(pe)) AS mean_abs_pct_error, AVG(pe) AS mean_pct_error
+FROM j GROUP BY symbol, horizon
+"""
+
+
+PUBLISHED_FORECAST_ACCURACY_SQL = _accuracy_sql()
