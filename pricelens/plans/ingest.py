@@ -38,7 +38,7 @@ def coin_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("symbol", "price_date", *COIN_VALUES, "payload_id", "fetched_at")
 
 
-# Reference SQL: parse, keep usable aligned responses, drop each response's last point.
+# The same parse in SQL: keep usable aligned responses, drop each response's last point.
 _COIN_POINTS_CTE = """
 WITH parsed AS (
   SELECT payload_id, fetched_at,

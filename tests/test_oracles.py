@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB over the same tables."""
+"""Each job against its SQL statement, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -25,7 +25,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,const", CASES, ids=[c[1][:-4].lower() for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, module, const):
+def test_matches_sql_statement(spark, data_root, folder, module, const):
     path = f"{data_root}/{folder}"
     df = getattr(module, const[:-4].lower())(spark, path)
     cur = _duck(path).execute(getattr(module, const))

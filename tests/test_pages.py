@@ -15,7 +15,7 @@ from pricelens.sources.tables import read_table
 
 
 class Cells(HTMLParser):
-    """Brute-force reference: walk the page and collect table cells and overview items."""
+    """Brute-force check: walk the page and collect table cells and overview items."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)

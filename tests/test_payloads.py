@@ -1,4 +1,7 @@
-"""Landed responses: parsing, rejection of bad payloads, per-key choice."""
+"""Landed responses: parsing, rejection of bad payloads, per-key choice.
+
+Every response body below is made up for the tests.
+"""
 
 import datetime as dt
 import json
