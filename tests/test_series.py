@@ -135,3 +135,21 @@ def test_symbols_do_not_affect_each_other(spark):
     alone = S.daily_changes(a).collect()
     together = S.daily_changes(a.unionByName(b)).filter("symbol = 'AAA'").collect()
     assert sorted(alone) == sorted(together)
+
+
+def test_approx_percentiles_hold_their_rank_bound(spark, sf001):
+    from pricelens.plans import coin_reports
+    changes = {}
+    for r in coin_reports.daily_changes(spark, sf001).collect():
+        if r.change_perc is not None:
+            changes.setdefault(r.symbol, []).append(r.change_perc)
+    rows = coin_reports.approx_change_percentiles(spark, sf001).collect()
+    assert {r.symbol for r in rows} == set(changes)
+    for r in rows:
+        vals = changes[r.symbol]
+        n = len(vals)
+        assert r.n_changes == n
+        for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            assert v in vals
+            at_most = sum(1 for x in vals if x <= v)
+            assert (q - 0.01) * n <= at_most <= (q + 0.01) * n + 1
