@@ -46,13 +46,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: str,
     fresh = batch.join(seen.select("payload_id"), "payload_id", "left_anti")
     incoming = _FEEDS[kind][1](fresh)
     report = LK.merge_into_lake(spark, incoming, lake_path, kind, load_id=f"batch-{batch_id}")
-    (report.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state_path}/report"))
+    # Each batch replaces only its own partition directory, so a replay
+    # rewrites its records instead of adding more.
+    report.write.mode("overwrite").parquet(f"{state_path}/report/batch_id={batch_id}")
     # Written last: marks this batch's payloads as seen.
-    (batch.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state_path}/seen"))
+    (batch.select("payload_id").distinct()
+     .write.mode("overwrite").parquet(f"{state_path}/seen/batch_id={batch_id}"))
 
 
 def stream_to_lake(spark: SparkSession, landing: str, kind: str, lake_path: str,
