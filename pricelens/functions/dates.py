@@ -32,3 +32,27 @@ def parse_utc_timestamp(text: Column, pattern: str) -> Column:
 def parse_date(text: Column, pattern: str) -> Column:
     """Parse a date; null when it does not match ``pattern``."""
     return F.to_date(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
+
+
+#: Text layouts of market times: ISO instants and dates, US dates, "Month Year"
+#: and bare years, tried in this order.
+MARKET_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy",
+                       "MMMM yyyy", "MMM yyyy", "yyyy")
+
+
+def parse_market_time(c: Column, formats=MARKET_TIME_FORMATS) -> Column:
+    """A market time as a UTC instant: epoch milliseconds (numbers), or text in any
+    of ``formats`` read as UTC; null when nothing matches."""
+    text = F.trim(c.cast("string"))
+    millis = F.when(text.rlike(r"^[0-9]{11,}$"), F.timestamp_millis(text.cast("long")))
+    parsed = [parse_utc_timestamp(text, f) for f in formats]
+    return F.coalesce(millis, *parsed)
+
+
+def render_utc(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss+00:00`` text of an instant, whatever the session time zone."""
+    wall = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    secs = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"),
+                            (secs % 60).cast("int"))
+    return F.concat(F.date_format(wall, "yyyy-MM-dd"), F.lit(" "), clock, F.lit("+00:00"))

@@ -105,6 +105,18 @@ def period_open_returns(prices: DataFrame, period: str) -> DataFrame:
     )
 
 
+def rank_in_period(prices: DataFrame, period: str = "month") -> DataFrame:
+    """Position of each stored day from the start and from the end of its month or year."""
+    start = f"{period}_start"
+    base = prices.select("symbol", "price_date", F.trunc("price_date", period).alias(start))
+    part = Window.partitionBy("symbol", start)
+    return base.select(
+        "symbol", "price_date", start,
+        F.row_number().over(part.orderBy("price_date")).alias("rank_from_start"),
+        F.row_number().over(part.orderBy(F.col("price_date").desc())).alias("rank_from_end"),
+    )
+
+
 def rank_in_month(prices: DataFrame) -> DataFrame:
     """Position of each stored day from the start and from the end of its month."""
     ms = month_start(F.col("price_date"))

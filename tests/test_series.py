@@ -153,3 +153,10 @@ def test_approx_percentiles_hold_their_rank_bound(spark, sf001):
             assert v in vals
             at_most = sum(1 for x in vals if x <= v)
             assert (q - 0.01) * n <= at_most <= (q + 0.01) * n + 1
+
+
+def test_rank_in_year(spark):
+    prices = coin_frame(spark, [1, 2, 3], dates=[D(2023, 12, 31), D(2024, 1, 1), D(2024, 6, 1)])
+    rows = S.rank_in_period(prices, "year").orderBy("price_date").collect()
+    assert [(r.year_start, r.rank_from_start, r.rank_from_end) for r in rows] == [
+        (D(2023, 1, 1), 1, 1), (D(2024, 1, 1), 1, 2), (D(2024, 1, 1), 2, 1)]
