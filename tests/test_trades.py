@@ -62,3 +62,13 @@ def test_monthly_summary_example(spark):
     b = rows[("2024-05", "buy")]
     assert (b.n_trades, b.total_amount, b.avg_price) == (2, 4.0, pytest.approx(175.0))
     assert rows[("2024-05", "sell")].avg_price is None
+
+
+def test_previous_within_matches_lag(spark):
+    from pricelens.operators.numbering import previous_within
+    rows = [("HOT", i, f"v{i}") for i in range(2000)] + [(f"K{i % 7}", i, f"w{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(8)
+    got = previous_within(df, "k", "t", ["v", "t"])
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "v", F.lag("v").over(w).alias("prev_v"), F.lag("t").over(w).alias("prev_t"))
+    assert sorted(got.collect()) == sorted(want.collect())
