@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def year_of(d: Column) -> Column:
-    return F.year(d)
-
-
 def month_digits(d: Column) -> Column:
     """Two-digit month, 01 to 12."""
     return F.date_format(d, "MM")
