@@ -177,3 +177,14 @@ def test_chart_points(spark):
             "\"data\":[[1704134459200,0.5],[1704136259200,0.75]]}]});</script>")
     df = pages_frame(spark, [html]).select(F.posexplode(PG.chart_points(F.col("html"))).alias("i", "p"))
     assert [(r.i, r.p) for r in df.collect()] == [(0, [1704134459200.0, 0.5]), (1, [1704136259200.0, 0.75])]
+
+
+def test_yearly_rows_skip_impossible_years(spark):
+    table = ("<table><tr><th>Year</th><th>Minimum Price</th><th>Average Price</th><th>Maximum Price</th></tr>"
+             "<tr><td>2030</td><td>$1</td><td>$2</td><td>$3</td></tr>"
+             "<tr><td>99999</td><td>$1</td><td>$2</td><td>$3</td></tr></table>")
+    # A made-up page whose yearly table is the 25th table.
+    html = _page(GOOD, daily=False).replace("</body>", "<table><tr><td>x</td></tr></table>" * 24 + table + "</body>")
+    vint = FC.earliest_page_per_vintage(FC.parse_pages(pages_frame(spark, [html]), ("yearly",)), ("yearly",))
+    rows = FC.explode_part(vint, "yearly").collect()
+    assert [r.target_date for r in rows] == [dt.date(2030, 1, 1)]
