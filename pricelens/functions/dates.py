@@ -44,7 +44,7 @@ def parse_market_time(c: Column, formats=MARKET_TIME_FORMATS) -> Column:
     """A market time as a UTC instant: epoch milliseconds (numbers), or text in any
     of ``formats`` read as UTC; null when nothing matches."""
     text = F.trim(c.cast("string"))
-    millis = F.when(text.rlike(r"^[0-9]{11,}$"), F.timestamp_millis(text.cast("long")))
+    millis = F.when(text.rlike(r"^[0-9]{11,}$"), F.timestamp_millis(text.try_cast("long")))
     parsed = [parse_utc_timestamp(text, f) for f in formats]
     return F.coalesce(millis, *parsed)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.functions.dates import utc_date_of_millis
+from pricelens.functions.dates import parse_date, utc_date_of_millis
 
 #: Provider coin ids of the stored coins and their tickers; other ids are
 #: upper-cased.
@@ -90,7 +90,7 @@ def market_chart_points(charts: DataFrame, drop_trailing_quote: bool = True) ->
         pts = pts.filter(F.col("pos") < F.col("n") - 1)
     return pts.select(
         "payload_id", "symbol", "fetched_at", "pos",
-        utc_date_of_millis(F.get(F.col("pt.prices"), 0).cast("long")).alias("price_date"),
+        utc_date_of_millis(F.get(F.col("pt.prices"), 0).try_cast("long")).alias("price_date"),
         F.get(F.col("pt.prices"), 1).alias("open_price_usd"),
         F.get(F.col("pt.total_volumes"), 1).alias("total_volume_usd"),
         F.get(F.col("pt.market_caps"), 1).alias("market_cap_usd"))
@@ -124,7 +124,8 @@ def daily_bar_points(payloads: DataFrame, as_decimal: bool = False) -> DataFrame
 
     Values are read from the payload text as doubles (volume as an integer), or
     with ``as_decimal`` as the stored bar types (prices decimal(20,2) and volume
-    decimal(30,2), rounded half up).  The adjusted close is the close.
+    decimal(30,2), rounded half up).  The adjusted close is the close.  Entries
+    whose date key does not read as yyyy-MM-dd are dropped.
     """
     bars = parse_daily_bars(payloads).filter(F.col("status") == "ok")
     ex = bars.select("payload_id", "symbol", "fetched_at",
@@ -142,13 +143,13 @@ def daily_bar_points(payloads: DataFrame, as_decimal: bool = False) -> DataFrame
     close = val("4. close", px)
     return ex.select(
         "payload_id", "symbol", "fetched_at",
-        F.to_date(F.col("day"), "yyyy-MM-dd").alias("price_date"),
+        parse_date(F.col("day"), "yyyy-MM-dd").alias("price_date"),
         val("1. open", px).alias("open_price_usd"),
         val("2. high", px).alias("high_price_usd"),
         val("3. low", px).alias("low_price_usd"),
         close.alias("close_price_usd"),
         close.alias("adj_close_price_usd"),
-        val("5. volume", vol).alias("volume"))
+        val("5. volume", vol).alias("volume")).filter(F.col("price_date").isNotNull())
 
 
 def latest_per_key(points: DataFrame, keys: list[str], values: list[str],

@@ -106,3 +106,9 @@ def test_bar_values_and_decimal_rounding(spark):
 def test_coin_symbols(spark, coin, symbol):
     r = spark.createDataFrame([(coin,)], "c string").select(P.coin_symbol(F.col("c")).alias("s")).first()
     assert r.s == symbol
+
+
+def test_unreadable_bar_dates_are_dropped(spark):
+    t = dt.datetime(2025, 1, 2, tzinfo=UTC)
+    df = bars(spark, [(1, "HALVO", t, json.dumps(series(["2025-01-02", "2025-13-45", "soon"])))])
+    assert [r.price_date for r in P.daily_bar_points(df).collect()] == [dt.date(2025, 1, 2)]
