@@ -112,3 +112,15 @@ def test_unreadable_bar_dates_are_dropped(spark):
     t = dt.datetime(2025, 1, 2, tzinfo=UTC)
     df = bars(spark, [(1, "HALVO", t, json.dumps(series(["2025-01-02", "2025-13-45", "soon"])))])
     assert [r.price_date for r in P.daily_bar_points(df).collect()] == [dt.date(2025, 1, 2)]
+
+
+def test_input_order_does_not_matter(spark, odd):
+    from pricelens.plans import ingest
+    from pricelens.sources.tables import read_table
+    charts = read_table(spark, odd, "coin_charts")
+    keys, values = ["symbol", "price_date"], ["open_price_usd", "total_volume_usd", "market_cap_usd"]
+    a = P.latest_per_key(P.market_chart_points(charts), keys, values).collect()
+    shuffled = charts.orderBy(F.rand(7)).repartition(5)
+    b = P.latest_per_key(P.market_chart_points(shuffled), keys, values).collect()
+    assert sorted(a) == sorted(b)
+    assert len(a) == ingest.coin_chart_rows(spark, odd).count()

@@ -46,3 +46,14 @@ def test_pages_never_shuffle_html(spark, sf001):
         if block.lstrip().startswith("(") and "Exchange" in block.splitlines()[0]:
             assert "html" not in block, block
     assert exchanges
+
+
+def test_lake_reads_are_pruned_by_year(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from pricelens.sources import lake as LK
+    from pricelens.sources.tables import read_table
+    LK.export_to_lake(read_table(spark, sf001, "coin_history"), scratch, "coin")
+    df = LK.read_lake(spark, scratch, "coin").filter(F.col("year") == 2019)
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text and "= 2019)" in text

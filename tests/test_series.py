@@ -160,3 +160,12 @@ def test_rank_in_year(spark):
     rows = S.rank_in_period(prices, "year").orderBy("price_date").collect()
     assert [(r.year_start, r.rank_from_start, r.rank_from_end) for r in rows] == [
         (D(2023, 1, 1), 1, 1), (D(2024, 1, 1), 1, 2), (D(2024, 1, 1), 2, 1)]
+
+
+def test_histogram_shares_sum_to_100(spark, sf001):
+    from pricelens.plans import coin_reports
+    rows = coin_reports.change_histogram(spark, sf001).collect()
+    totals = {}
+    for r in rows:
+        totals[r.symbol] = totals.get(r.symbol, 0.0) + r.share_perc
+    assert totals and all(t == pytest.approx(100.0) for t in totals.values())
