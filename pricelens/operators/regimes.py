@@ -62,7 +62,8 @@ def boxes_from_regimes(regimes: DataFrame, min_days: int = 5,
 
 
 def box_periods(prices: DataFrame, band: float = 0.03, min_days: int = 5,
-                low_volume: bool = False) -> DataFrame:
+                low_volume: bool = False, value: str = "open_price_usd",
+                volume: str = "total_volume_usd") -> DataFrame:
     """Sideways ranges per symbol.
 
     With ``low_volume`` only quiet days count: days whose volume is below the
@@ -70,11 +71,11 @@ def box_periods(prices: DataFrame, band: float = 0.03, min_days: int = 5,
     days are removed from the count but do not start regimes.
     """
     if not low_volume:
-        return boxes_from_regimes(price_regimes(prices, band), min_days)
+        return boxes_from_regimes(price_regimes(prices, band, value), min_days)
     frame = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vol = F.col("total_volume_usd").cast("double")
+    vol = F.col(volume).cast("double")
     with_avg = prices.select(
-        "symbol", "price_date", "open_price_usd", vol.alias("_vol"),
+        "symbol", "price_date", value, vol.alias("_vol"),
         F.avg(vol).over(frame).alias("_avg_vol"))
-    regimes = price_regimes(with_avg, band, keep=("_vol", "_avg_vol"))
+    regimes = price_regimes(with_avg, band, value, keep=("_vol", "_avg_vol"))
     return boxes_from_regimes(regimes, min_days, F.col("_vol") < F.col("_avg_vol"))

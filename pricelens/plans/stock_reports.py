@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import calendar as C
+from pricelens.operators import regimes as R
 from pricelens.operators import series as S
 from pricelens.session import work_path
 from pricelens.sources.catalog import save_result
@@ -150,3 +151,30 @@ SELECT * FROM ({ANNUAL_STOCK_RETURNS_SQL})
 WHERE symbol IN (SELECT symbol FROM tickers) AND year BETWEEN 2020 AND 2026
 ORDER BY symbol, year
 """
+
+
+def stock_box_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's sideways ranges: runs of at least five trading days whose close
+    stays within 3% of the previous trading day's close."""
+    bars = read_table(spark, data_dir, "stock_history").select("symbol", "price_date", "close_price_usd")
+    return R.box_periods(bars, value="close_price_usd")
+
+
+STOCK_BOX_PERIODS_SQL = """
+WITH prevs AS (
+  SELECT symbol, price_date, close_price_usd AS c,
+         COALESCE(LAG(close_price_usd) OVER (PARTITION BY symbol ORDER BY price_date), close_price_usd) AS p
+  FROM stock_history
+), flags AS (
+  SELECT *, NOT (c >= p * CAST(0.97 AS DECIMAL(3,2)) AND c <= p * CAST(1.03 AS DECIMAL(3,2))) AS flagged
+  FROM prevs
+), regimes AS (
+  SELECT *, SUM(CAST(flagged AS BIGINT)) OVER (PARTITION BY symbol ORDER BY price_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS regime
+  FROM flags
+)
+SELECT symbol, CAST(regime AS BIGINT) AS regime, MIN(price_date) AS box_start,
+       MAX(price_date) AS box_end, COUNT(*) AS n_days
+FROM regimes WHERE NOT flagged
+GROUP BY symbol, regime HAVING COUNT(*) >= 5
+"""
