@@ -143,3 +143,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint and the smallest document in its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each group of near duplicates: that with the smallest doc_id.
+
+    Repeated ids give one row.  Documents without an id are told apart by their text.
+    """
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    groups = near_duplicate_groups(keyed, "_key", shingle_words, max_bits)
+    first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
