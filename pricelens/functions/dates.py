@@ -31,7 +31,7 @@ def parse_utc_timestamp(text: Column, pattern: str) -> Column:
 
 def parse_date(text: Column, pattern: str) -> Column:
     """Parse a date; null when it does not match ``pattern``."""
-    return F.to_date(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
+    return utc_date(parse_utc_timestamp(text, pattern))
 
 
 #: Text layouts of market times: ISO instants and dates, US dates, "Month Year"
@@ -40,13 +40,18 @@ MARKET_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-
                        "MMMM yyyy", "MMM yyyy", "yyyy")
 
 
+#: Layouts that may be followed by an offset such as +02:00 or Z.
+OFFSET_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
+
+
 def parse_market_time(c: Column, formats=MARKET_TIME_FORMATS) -> Column:
-    """A market time as a UTC instant: epoch milliseconds (numbers), or text in any
-    of ``formats`` read as UTC; null when nothing matches."""
+    """A market time as an instant: epoch milliseconds (numbers), a date and time with
+    its offset, or text in any of ``formats`` read as UTC; null when nothing matches."""
     text = F.trim(c.cast("string"))
     millis = F.when(text.rlike(r"^[0-9]{11,}$"), F.timestamp_millis(text.try_cast("long")))
     parsed = [parse_utc_timestamp(text, f) for f in formats]
-    return F.coalesce(millis, *parsed)
+    with_offset = [F.try_to_timestamp(text, F.lit(f + "XXX")) for f in OFFSET_FORMATS]
+    return F.coalesce(millis, *parsed, *with_offset)
 
 
 def render_utc(ts: Column) -> Column:

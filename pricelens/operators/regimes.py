@@ -30,7 +30,8 @@ def price_regimes(prices: DataFrame, band: float = 0.03,
     counts each regime's unflagged rows.  Band tests run on the stored decimals."""
     v = F.col(value)
     prev = F.coalesce(F.lag(value).over(by_symbol()), v)
-    lo, hi = _dec(1 - band), _dec(1 + band)
+    share = Decimal(str(band))
+    lo, hi = _dec(1 - share), _dec(1 + share)
     base = prices.select("symbol", "price_date", v.alias("_v"), prev.alias("_prev"), *keep)
     inside = (base["_v"] >= base["_prev"] * lo) & (base["_v"] <= base["_prev"] * hi)
     flagged = base.withColumn("flagged", ~inside)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.cleaning import strip_ws
 from pricelens.functions.dates import utc_date
 from pricelens.operators.numbering import number_within
 
@@ -13,10 +14,10 @@ REQUIRED = ["trade_date", "type", "amount", "price", "fee"]
 
 def complete_trades(ledger_rows: DataFrame) -> DataFrame:
     """Worksheet rows with every trade field present; ``type`` trimmed and lower-cased."""
-    kept = ledger_rows.dropna(subset=REQUIRED)
+    kept = ledger_rows.filter(" and ".join(f"{c} is not null" for c in REQUIRED))
     return kept.select(
         "symbol", F.col("trade_date").alias("traded_at"),
-        F.lower(F.trim(F.col("type"))).alias("type"),
+        F.lower(strip_ws(F.col("type"))).alias("type"),
         "amount", "price", "fee", "workbook", "row_num")
 
 

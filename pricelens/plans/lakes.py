@@ -55,7 +55,7 @@ def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     close = F.col("close_price_usd").cast("double")
     o = F.col("open_price_usd")
     return (j.select("symbol", F.datediff("target_date", utc_date(F.col("date_pred"))).alias("horizon"),
-                     ((close - o) / o * F.lit(100.0)).alias("_pe"))
+                     (F.try_divide(close - o, o) * F.lit(100.0)).alias("_pe"))
             .groupBy("symbol", "horizon")
             .agg(F.count(F.lit(1)).alias("n_forecasts"),
                  F.avg(F.abs("_pe")).alias("mean_abs_pct_error"),

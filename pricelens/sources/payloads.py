@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.cleaning import strip_ws
 from pricelens.functions.dates import parse_date, utc_date_of_millis
 
 #: Provider coin ids of the stored coins and their tickers; other ids are
@@ -41,7 +42,7 @@ DAILY_LIMIT_PHRASE = "standard api rate limit is 25 requests per day"
 def coin_symbol(coin_id: Column, tickers: dict[str, str] | None = None) -> Column:
     """Ticker of a provider coin id: trimmed, mapped when known, else upper-cased."""
     tickers = COIN_TICKERS if tickers is None else tickers
-    cid = F.trim(coin_id)
+    cid = strip_ws(coin_id)
     expr = None
     for k, v in tickers.items():
         expr = (F.when(cid == k, F.lit(v)) if expr is None else expr.when(cid == k, F.lit(v)))
@@ -104,7 +105,7 @@ def parse_daily_bars(payloads: DataFrame) -> DataFrame:
     other message), ``missing`` (``{}``, error bodies, empty series).
     """
     b = F.from_json(F.col("body"), BAR_BODY)
-    parsed = payloads.select("payload_id", F.trim(F.col("symbol")).alias("symbol"),
+    parsed = payloads.select("payload_id", strip_ws(F.col("symbol")).alias("symbol"),
                              "fetched_at", b.alias("b"))
     series = F.col("b").getField(SERIES_KEY)
     info = F.col("b.Information")
