@@ -61,14 +61,13 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text:
 
 
 def _keys(fingerprint: Column, blocks: int, max_bits: int) -> Column:
-    """One key for each choice of max_bits blocks to leave out: the other blocks' bits, and the choice."""
+    """One key for each choice of max_bits blocks to leave out: the mask of the other blocks, and their bits."""
     bounds = [round(i * 64 / blocks) for i in range(blocks + 1)]
     masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(bounds, bounds[1:])]
-    keys = []
-    for number, kept in enumerate(combinations(masks, blocks - max_bits)):
-        mask = sum(kept) - (1 << 64 if sum(kept) >> 63 else 0)
-        keys.append(F.struct(F.lit(number).alias("choice"), fingerprint.bitwiseAND(F.lit(mask).cast("long")).alias("bits")))
-    return F.explode(F.array(*keys))
+    kept = (sum(choice) for choice in combinations(masks, blocks - max_bits))
+    signed = [str(m - (1 << 64) if m >> 63 else m) for m in kept]
+    choices = F.split(F.lit(",".join(signed)), ",").cast("array<bigint>")  # folded into a constant
+    return F.explode(F.transform(choices, lambda mask: F.struct(mask.alias("mask"), fingerprint.bitwiseAND(mask).alias("bits"))))
 
 
 def near_links(group: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
