@@ -4,7 +4,7 @@ Windows and features are built with window functions and array expressions in
 the JVM.  Least squares is solved by tall-skinny QR: every partition reduces
 its rows of ``[1, features, target]`` to a small triangular block per model
 key (map side), and the blocks of a key are combined and solved in one small
-group.  No group ever holds more than (partitions x 12) rows, whatever the
+group.  That group holds at most 12 rows for each partition, whatever the
 number of training windows, so one pooled model over all symbols scales like
 the per-symbol models.
 """
@@ -109,42 +109,46 @@ _BLOCK = T.StructType([
 _MODEL = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("n_windows", T.LongType()),
     T.StructField("intercept", T.DoubleType()),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType()))])
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+    T.StructField("train_rmse", T.DoubleType())])
 
 
 def _qr_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map side: each key's rows of one Arrow batch reduced to the R of their QR."""
+    """Map side: each key's rows of a partition reduced to the R of their QR, batch by batch."""
+    blocks, counts = {}, {}
     for pdf in batches:
-        out = []
-        for key, g in pdf.groupby("key", sort=False):
+        for key, g in pdf.groupby("key", sort=False, dropna=False):
+            key = None if pd.isna(key) else key
             feats = np.stack(g["features"].to_numpy())
             m = np.column_stack([np.ones(len(g)), feats, g["target"].to_numpy(dtype=float)])
-            r = np.linalg.qr(m, mode="r")
-            out.append(pd.DataFrame({"key": key, "n": [len(g)] + [0] * (r.shape[0] - 1),
-                                     "r": list(r)}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+            if key in blocks:
+                m = np.vstack([blocks[key], m])
+            blocks[key] = np.linalg.qr(m, mode="r")
+            counts[key] = counts.get(key, 0) + len(g)
+    for key, r in blocks.items():
+        yield pd.DataFrame({"key": [key] * len(r), "n": [counts[key]] + [0] * (len(r) - 1), "r": list(r)})
 
 
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Reduce side: stack a key's R blocks, QR again, and solve the triangular system."""
+    """Reduce side: stack a key's R blocks, QR again, and solve the triangular system.
+
+    What the solution leaves of the triangular block is as long as the vector of
+    all residuals, so the training error needs no second pass over the rows.
+    """
     r = np.linalg.qr(np.stack(pdf["r"].to_numpy()), mode="r")
-    p = r.shape[1] - 1
-    rxx = np.zeros((p, p))
-    rxy = np.zeros(p)
-    rows = min(r.shape[0], p)
-    rxx[:rows] = r[:rows, :p]
-    rxy[:rows] = r[:rows, p]
-    beta = np.linalg.lstsq(rxx, rxy, rcond=None)[0]
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "n_windows": [int(pdf["n"].sum())],
-                         "intercept": [float(beta[0])], "coefficients": [beta[1:].tolist()]})
+    n = int(pdf["n"].sum())
+    beta = np.linalg.lstsq(r[:, :-1], r[:, -1], rcond=None)[0]
+    rmse = np.linalg.norm(r[:, :-1] @ beta - r[:, -1]) / np.sqrt(n)
+    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "n_windows": [n], "intercept": [float(beta[0])],
+                         "coefficients": [beta[1:].tolist()], "train_rmse": [float(rmse)]})
 
 
 def fit_least_squares(rows: DataFrame, key: Column) -> DataFrame:
     """Least squares with an intercept of ``target`` on ``features``, one model per ``key``.
 
     ``rows`` holds ``features`` (array<double>) and ``target``.  Returns ``key``,
-    ``n_windows``, ``intercept`` and ``coefficients``.
+    ``n_windows``, ``intercept``, ``coefficients`` and ``train_rmse``, the root mean
+    squared residual.
     """
     prepared = rows.select(key.cast("string").alias("key"), "features", "target")
     blocks = prepared.mapInPandas(_qr_blocks, _BLOCK)
@@ -165,13 +169,10 @@ def training_windows(prices: DataFrame) -> DataFrame:
     return w.select("symbol", "target_date", fractal_features(F.col("window")).alias("features"), "target")
 
 
-def with_rmse(models: DataFrame, windows: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds ``train_rmse``: root mean squared residual of each model on its windows."""
-    res = (windows.join(models, keys)
-           .select(*keys, F.pow(F.col("target") - predict(F.col("features"), F.col("intercept"),
-                                                              F.col("coefficients")), 2).alias("_sq")))
-    rmse = res.groupBy(*keys).agg(F.sqrt(F.avg("_sq")).alias("train_rmse"))
-    return models.join(rmse, keys)
+def symbols_with_windows(prices: DataFrame) -> DataFrame:
+    """Symbols with a training window: those with more rows than the test rows and one window take."""
+    counts = prices.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > TEST_ROWS + WINDOW).select("symbol")
 
 
 def walk_forward_windows(prices: DataFrame, test_rows: int = TEST_ROWS,

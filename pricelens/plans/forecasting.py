@@ -34,39 +34,25 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.holdout_split(_prices(spark, data_dir))
 
 
-def price_models_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = M.training_windows(_prices(spark, data_dir))
-    fitted = (M.fit_least_squares(windows, F.col("symbol"))
-              .withColumnRenamed("key", "symbol")
-              .filter(F.col("n_windows") >= M.MIN_WINDOWS))
-    return M.with_rmse(fitted, windows, ["symbol"]).select(
-        "symbol", "n_windows", "intercept", "coefficients", "train_rmse")
-
-
 def price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares model per coin: next open from the ten window features."""
-    return price_models_frame(spark, data_dir)
+    windows = M.training_windows(_prices(spark, data_dir).where(F.col("symbol").isNotNull()))
+    return (M.fit_least_squares(windows, F.col("symbol"))
+            .withColumnRenamed("key", "symbol")
+            .filter(F.col("n_windows") >= M.MIN_WINDOWS))
 
 
 def pooled_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares model over all coins' training windows."""
-    windows = M.training_windows(_prices(spark, data_dir))
-    fitted = M.fit_least_squares(windows, F.lit("all")).first()
-    if fitted is None:
-        schema = "n_windows bigint, n_symbols bigint, intercept double, coefficients array<double>, train_rmse double"
-        return spark.createDataFrame([], schema)
-    # One model of eleven numbers: applied as literals, no join needed.
-    coefs = F.array(*[F.lit(float(c)) for c in fitted["coefficients"]])
-    resid = F.col("target") - M.predict(F.col("features"), F.lit(float(fitted["intercept"])), coefs)
-    return windows.agg(
-        F.count(F.lit(1)).alias("n_windows"), F.count_distinct("symbol").alias("n_symbols"),
-        F.lit(float(fitted["intercept"])).alias("intercept"), coefs.alias("coefficients"),
-        F.sqrt(F.avg(F.pow(resid, 2))).alias("train_rmse"))
+    prices = _prices(spark, data_dir)
+    n_symbols = M.symbols_with_windows(prices).agg(F.count(F.lit(1))).scalar()
+    return M.fit_least_squares(M.training_windows(prices), F.lit("all")).select(
+        "n_windows", n_symbols.alias("n_symbols"), "intercept", "coefficients", "train_rmse")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _prices(spark, data_dir)
-    models = price_models_frame(spark, data_dir).select("symbol", "intercept", "coefficients")
+    models = price_models(spark, data_dir).select("symbol", "intercept", "coefficients")
     rows = M.walk_forward_windows(prices).join(models, "symbol")
     pred = M.predict(M.fractal_features(F.col("window")), F.col("intercept"), F.col("coefficients"))
     return rows.select("symbol", F.col("test_index").cast("int"), "target_date", "display_date",

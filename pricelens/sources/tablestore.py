@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pricelens.session import work_path
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (HDFS, object store or local)."""
@@ -36,8 +41,26 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     the plan) and lets several later steps share one computation; unlike an
     uncached ``checkpoint()`` the plan runs only once.
     """
-    from pricelens.session import work_path
-
     path = work_path(spark, f"stage-{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``stage`` for results that nothing reads after the block: its folders are removed then.
+
+    Keeps a job that runs again and again, such as a stream's batch, from filling
+    the shared folder.
+    """
+    root = work_path(spark, "temporary")
+
+    def stage_here(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    try:
+        yield stage_here
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

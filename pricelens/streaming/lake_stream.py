@@ -45,7 +45,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: str,
     seen = read_or_empty(spark, f"{state_path}/seen", SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
     fresh = batch.join(seen.select("payload_id"), "payload_id", "left_anti")
     incoming = _FEEDS[kind][1](fresh)
-    report = LK.merge_into_lake(spark, incoming, lake_path, kind, load_id=f"batch-{batch_id}")
+    load_id = f"{state_path}/{batch_id}"
+    touched = [r["year"] for r in LK.merge_into_lake(spark, incoming, lake_path, kind, load_id).collect()]
+    # Counted in the lake by load, so that a batch replayed after a stop between
+    # the merge and this report still reports the rows that it added at first.
+    own = F.col("load_id") == load_id
+    report = (LK.read_lake(spark, lake_path, kind).filter(F.col("year").isin(touched)).groupBy("year")
+              .agg(F.count_if(~own).alias("rows_held"), F.count_if(own).alias("rows_added")))
     # Each batch replaces only its own partition directory, so a replay
     # rewrites its records instead of adding more.
     report.write.mode("overwrite").parquet(f"{state_path}/report/batch_id={batch_id}")
