@@ -20,7 +20,7 @@ from pricelens.sources.tablestore import stage
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality.with_verdict(docs, quality.language_references(docs)).where("kept").select(docs.columns)
+    return quality.fit_documents(docs, quality.language_references(docs))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -161,6 +161,13 @@ def with_verdict(docs: DataFrame, references: list[dict], text: str = "text", la
     )
 
 
+def fit_documents(docs: DataFrame, references: list[dict]) -> DataFrame:
+    """The documents that `with_verdict` keeps, with their own columns."""
+    # The optimizer would compute every measure again for a filter moved below them; below a row number it moves none.
+    judged = with_verdict(docs, references).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(docs.columns)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the counts behind the quality rules, and whether it is fit for training."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
