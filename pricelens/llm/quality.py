@@ -10,8 +10,6 @@ references are one small row per language.
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +27,8 @@ COMMON_WORDS = 24
 #: alone moves the character classes by up to CLASS_NOISE / sqrt(n).
 MAX_CLASS_DISTANCE, CLASS_NOISE, CLASS_MIN_WORDS = 0.16, 1.0, 20
 MAX_WORD_DISTANCE, WORD_MIN_WORDS = 0.29, 100
-#: The reference for documents whose language is null or too rare to have one.
+#: The key of documents without a language of their own.
 ANY = ""
-
-
-#: Languages that get a reference of their own.
-MAX_LANGUAGES = 500
 #: Words that the search for a language's most common words keeps counts of at once.
 TRACKED_WORDS = 10_000
 
@@ -94,23 +88,22 @@ def _covered_words(windows: Column) -> Column:
 def language_references(docs: DataFrame) -> list[dict]:
     """What text in each language usually looks like, counted over all documents.
 
-    One entry for each of the MAX_LANGUAGES languages with the most documents,
-    and one, ANY, that sums them up: class_share (share of each character class),
+    One entry for each language: class_share (share of each character class),
     common_words, and word_share (share of each common word among all words).
+    Documents without a language count for none.
     """
     full = F.coalesce("text", F.lit(""))
     counted = (
-        docs.select(F.coalesce("lang", F.lit(ANY)).alias("lang"), full.alias("text"), space_words(full).alias("_words"))
+        docs.where(F.col("lang") != ANY)
+        .select("lang", full.alias("text"), space_words(full).alias("_words"))
         .withColumn("_classes", class_counts(F.col("text"), F.length(F.array_join("_words", ""))))
         .select("lang", "_words", "_classes")
     )
-    sums = counted.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(F.size("_words")).alias("words"), F.array(*(F.sum(F.col("_classes")[i]) for i in range(len(CLASSES) + 2))).alias("classes"))
+    sums = counted.groupBy("lang").agg(F.sum(F.size("_words")).alias("words"), F.array(*(F.sum(F.col("_classes")[i]) for i in range(len(CLASSES) + 2))).alias("classes"))
     words = counted.select("lang", F.explode("_words").alias("word")).where(F.col("word").rlike(r"\p{L}"))
     common = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("common"))
-    rows = sums.join(common, "lang", "left").orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()
-    found = [(r["lang"], r["words"], r["classes"], {x["item"]: x["count"] for x in r["common"] or []}) for r in rows if r["lang"] != ANY]
-    pooled = sum((Counter(x[3]) for x in found), Counter())
-    found.append((ANY, sum(r["words"] for r in rows), [sum(x) for x in zip(*(r["classes"] for r in rows))], dict(pooled.most_common(COMMON_WORDS))))
+    rows = sums.join(common, "lang", "left").orderBy("lang").collect()
+    found = [(r["lang"], r["words"], r["classes"], {x["item"]: x["count"] for x in r["common"] or []}) for r in rows]
     return [
         {"lang": lang, "class_share": [c / max(1, sum(classes)) for c in classes], "common_words": list(common), "word_share": [n / max(1, words) for n in common.values()]}
         for lang, words, classes, common in found
@@ -139,25 +132,42 @@ def with_verdict(docs: DataFrame, references: list[dict], text: str = "text", la
     A document fails the base rules with fewer than MIN_WORDS words or more than
     MAX_REPEAT_PERCENT of them in repeated windows.  It is kept if it passes those
     and lies near its language's references; a distance is null, and passes, for
-    documents below its least length.  A null or unknown language is compared
-    with all text.
+    documents below its least length.  A document whose language is null or has no
+    reference is compared with every language, and judged by the one with which it
+    shares most common words; without any reference its distances are null.
     """
     spark = docs.sparkSession
-    schema = "_lang string, _class_share array<double>, _common_words array<string>, _word_share array<double>"
-    table = F.broadcast(spark.createDataFrame([tuple(r.values()) for r in references], schema))
-    known = [r["lang"] for r in references]
+    schema = "_lang string, _references array<struct<class_share: array<double>, common_words: array<string>, word_share: array<double>>>"
+    shares = {r["lang"]: (r["class_share"], r["common_words"], r["word_share"]) for r in references}
+    table = F.broadcast(spark.createDataFrame([*((k, [v]) for k, v in shares.items()), (ANY, list(shares.values()))], schema))
     common = sorted({w for r in references for w in r["common_words"]})
     kept_words = F.filter("_words", lambda w: w.isin(common)) if common else F.array().cast("array<string>")
-    measured = with_measures(docs, text).withColumn("_kept", kept_words).drop("_words")
-    measured = measured.withColumn("_lang", F.when(F.col(lang).isin(known), F.col(lang)).otherwise(F.lit(ANY))).join(table, "_lang")
-    word_counts = F.transform("_common_words", lambda c: F.size(F.filter("_kept", lambda w: w == c)))
+    times = let(kept_words, lambda kept: F.transform(F.array_distinct(kept), lambda c: F.struct(c.alias("word"), F.size(F.filter(kept, lambda w: w == c)).alias("n"))))
+    measured = with_measures(docs, text).withColumn("_times", times).drop("_words")
+    measured = measured.withColumn("_lang", F.when(F.col(lang).isin(list(shares)), F.col(lang)).otherwise(F.lit(ANY))).join(table, "_lang")
     characters = F.aggregate("class_counts", F.lit(0).cast("long"), lambda a, x: a + x)
+
+    def compared(reference: Column) -> Column:
+        at = lambda c: F.array_position(F.col("_times")["word"], c).cast("int") - 1
+        word_counts = F.transform(reference["common_words"], lambda c: F.coalesce(F.get(F.col("_times")["n"], at(c)), F.lit(0)))
+
+        def distances(counts: Column) -> Column:
+            shared = F.zip_with(counts, reference["word_share"], lambda n, share: F.least(n / F.col("n_words"), share))
+            by_words = _distance(counts, F.col("n_words"), reference["word_share"])
+            by_classes = _distance(F.col("class_counts"), characters, reference["class_share"])
+            return F.struct((-F.aggregate(shared, F.lit(0.0), lambda a, x: a + x)).alias("shared"), by_words.alias("words"), by_classes.alias("classes"))
+
+        return let(word_counts, distances)
+
+    # The smallest distance would not do: it favours languages without frequent words, from which no text is far.
+    nearest = F.when(F.col("n_words") >= CLASS_MIN_WORDS, F.array_min(F.transform("_references", compared)))
     return (
-        measured.withColumn("class_distance", F.when(F.col("n_words") >= CLASS_MIN_WORDS, _distance(F.col("class_counts"), characters, F.col("_class_share"))))
-        .withColumn("word_distance", F.when(F.col("n_words") >= WORD_MIN_WORDS, _distance(word_counts, F.col("n_words"), F.col("_word_share"))))
+        measured.withColumn("_nearest", nearest)
+        .withColumn("class_distance", F.col("_nearest")["classes"])
+        .withColumn("word_distance", F.when(F.col("n_words") >= WORD_MIN_WORDS, F.col("_nearest")["words"]))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE + CLASS_NOISE / F.sqrt("n_words"), F.lit(True)) & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
-        .drop("_lang", "_class_share", "_common_words", "_word_share", "_kept")
+        .drop("_lang", "_references", "_times", "_nearest")
     )
 
 
