@@ -10,7 +10,7 @@ references are one small row per language.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_documents
@@ -29,8 +29,6 @@ MAX_CLASS_DISTANCE, CLASS_NOISE, CLASS_MIN_WORDS = 0.16, 1.0, 20
 MAX_WORD_DISTANCE, WORD_MIN_WORDS = 0.29, 100
 #: The key of documents without a language of their own.
 ANY = ""
-#: Words that the search for a language's most common words keeps counts of at once.
-TRACKED_WORDS = 10_000
 
 
 def class_counts(text: Column, word_chars: Column) -> Column:
@@ -101,9 +99,12 @@ def language_references(docs: DataFrame) -> list[dict]:
     )
     sums = counted.groupBy("lang").agg(F.sum(F.size("_words")).alias("words"), F.array(*(F.sum(F.col("_classes")[i]) for i in range(len(CLASSES) + 2))).alias("classes"))
     words = counted.select("lang", F.explode("_words").alias("word")).where(F.col("word").rlike(r"\p{L}"))
-    common = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("common"))
+    # Each partition passes on only its own most frequent words, so no language's vocabulary meets in one task.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    common = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     rows = sums.join(common, "lang", "left").orderBy("lang").collect()
-    found = [(r["lang"], r["words"], r["classes"], {x["item"]: x["count"] for x in r["common"] or []}) for r in rows]
+    found = [(r["lang"], r["words"], r["classes"], {x["word"]: x["count"] for x in r["common"] or []}) for r in rows]
     return [
         {"lang": lang, "class_share": [c / max(1, sum(classes)) for c in classes], "common_words": list(common), "word_share": [n / max(1, words) for n in common.values()]}
         for lang, words, classes, common in found
