@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pricelens.llm.text import let
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Where a turn ends: at an end mark, or before a start mark that doesn't follow one.
+TURN_END = r"<\|im_end\|>|(?<!<\|im_end\|>)(?=<\|im_start\|>)"
 TRAINED_ROLE = "assistant"
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -34,8 +36,8 @@ def render(turns: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a rendered string: from each start mark to the next end mark, the role up to the first line break."""
-    parts = F.split(formatted, r"<\|im_end\|>")
+    """The turns of a rendered string: from each start mark to the next mark of either kind, the role up to the first line break."""
+    parts = F.split(formatted, TURN_END)
     marked = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda x: F.substring(x, len(START) + 1, F.length(x)))
     role = lambda x: F.substring_index(x, "\n", 1)
     return F.transform(marked, lambda x: F.struct(unescape(role(x)).alias("role"), unescape(F.substring(x, F.length(role(x)) + 2, F.length(x))).alias("text")))
