@@ -24,8 +24,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; mixed ones stay."""
+    """Drop documents in no language, those without a letter; mixed ones stay."""
     languages, model = language.train(docs.where(~held_out()))
+    if not languages:
+        # Nothing to learn from: a text with letters may be in any language.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.with_language(docs, languages, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelens.llm import language, toxicity
 from pricelens.llm.tables import read_documents, read_labels
 
@@ -21,6 +22,12 @@ def test_language_of_odd_texts(spark):
     assert language.with_language(odd, [], np.zeros((language.BINS, 0))).where("lang_pred = 'und'").count() == 4
 
 
+def test_language_stage_keeps_texts_when_none_is_labelled(spark):
+    rows = [(i, t, None, "s", 1) for i, t in enumerate(["the and of with", "日本語", "123 !?", "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()} == {0, 1}
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(read_labels(spark, f"{data_root}/sf0.1"), "doc_id")
     r = scored.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("toxic"), F.sum("predicted")).first()
