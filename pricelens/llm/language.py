@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.bpe import text_blocks
-from pricelens.llm.splits import bounded_sample, held_out
+from pricelens.llm.splits import balanced_sample, held_out
 from pricelens.llm.tables import read_documents
 
 UNKNOWN = "und"
 #: Trigrams are counted by hash, in this many bins.
 BINS = 1 << 15
-#: Documents to learn from at most, and languages told apart at most (the most frequent ones).
+#: Documents to learn from at most, and languages that a task counts at once.
 MAX_TRAINING_DOCS = 20_000
-MAX_LANGUAGES = 200
+COUNTED_LANGUAGES = 200
 ROUNDS = 12
 #: Gain in log likelihood per trigram that another language must bring.
 PENALTY = 0.02
@@ -51,7 +51,15 @@ def trigram_bins(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame, most: int = MAX_TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages and their trigram distributions (bins by languages), from about ``most`` rows with text and lang."""
+    """Languages and their trigram distributions (bins by languages), from about ``most`` rows with text and lang.
+
+    Every language gets the same share of the rows, or all of its own if it has fewer.
+    """
+
+    def listed(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for lang, counts in totals.items():
+            at = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bin", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BINS, dtype=np.int64))
@@ -59,14 +67,14 @@ def train(docs: DataFrame, most: int = MAX_TRAINING_DOCS) -> tuple[list[str], np
             languages = batch.column("lang").to_pylist()
             for first, block in text_blocks(batch.column("text")):
                 for i, text in enumerate(block, first):
+                    if len(totals) == COUNTED_LANGUAGES and languages[i] not in totals:
+                        yield from listed(totals)
+                        totals.clear()
                     totals[languages[i]] += np.bincount(trigram_bins(text), minlength=BINS)
-        for lang, counts in totals.items():
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bin", "n"])
+        yield from listed(totals)
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    sample = bounded_sample(labelled.where(F.col("lang").isin(chosen)), most)
+    sample = balanced_sample(labelled, most, "lang")
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     totals = np.full((BINS, len(languages)), SMOOTHING)

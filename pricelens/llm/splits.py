@@ -21,3 +21,21 @@ def bounded_sample(rows: DataFrame, most: int, doc_id: str = "doc_id") -> DataFr
     if total <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(PARTS)) < int(PARTS * most / total))
+
+
+def balanced_sample(rows: DataFrame, most: int, group: str, doc_id: str = "doc_id") -> DataFrame:
+    """About ``most`` rows, shared out evenly over the values of ``group``; groups smaller than their share are taken whole.
+
+    Chosen by a hash of the id, and so the same in every run.  The values of
+    ``group`` must be few enough to list; rows where it is null are left out.
+    """
+    sizes = sorted((r["count"], r[group]) for r in rows.where(F.col(group).isNotNull()).groupBy(group).count().collect())
+    left, parts = most, []
+    for i, (size, value) in enumerate(sizes):
+        share = min(size, max(1, left // (len(sizes) - i)))
+        left -= share
+        parts.append((value, share / size))
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(parts, f"`{group}` string, _part double"))
+    # The hash as a number from 0 to 1.
+    place = F.xxhash64(doc_id) / F.lit(2.0**64) + 0.5
+    return rows.join(chosen, group).where((F.col("_part") >= 1) | (place < F.col("_part"))).drop("_part")

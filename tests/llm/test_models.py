@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricelens.llm import language, toxicity
+from pricelens.llm.splits import balanced_sample
 from pricelens.llm.tables import read_documents, read_labels
 
 
@@ -22,6 +23,18 @@ def test_language_of_odd_texts(spark):
     assert language.with_language(odd, [], np.zeros((language.BINS, 0))).where("lang_pred = 'und'").count() == 4
 
 
+def test_rare_languages_are_learnt(spark):
+    # Made-up languages: one with most documents, and 250 others with one each.
+    rare = [(f"r{i:03}", " ".join(chr(0x4E00 + 20 * i + j) * 3 for j in range(20))) for i in range(250)]
+    rows = [(i, "the and of with", "en") for i in range(3000)] + [(5000 + i, t, lang) for i, (lang, t) in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, model = language.train(docs, most=600)
+    assert languages == ["en", *(lang for lang, _ in rare)]
+    found = language.with_language(docs.where("lang <> 'en'"), languages, model)
+    assert found.where("lang_pred = lang").count() == len(rare)
+    assert 500 < balanced_sample(docs, 600, "lang").count() < 700
+
+
 def test_language_stage_keeps_texts_when_none_is_labelled(spark):
     rows = [(i, t, None, "s", 1) for i, t in enumerate(["the and of with", "日本語", "123 !?", "", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
