@@ -147,9 +147,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest doc_id.
 
-    Repeated ids give one row.  Documents without an id are told apart by their text.
+    Documents that share an id, or have none, are told apart by their text; repeated
+    ones give one row.
     """
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    content = F.xxhash64("text")
+    keyed = docs.withColumn("_key", F.struct(F.coalesce("doc_id", content).alias("id"), content.alias("content")))
     groups = near_duplicate_groups(keyed, "_key", shingle_words, max_bits)
     first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
