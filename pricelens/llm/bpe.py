@@ -26,14 +26,18 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql import types as T
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from pricelens.llm.tables import read_documents
 
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes of text that a task encodes together, and words it remembers between such blocks.
-BLOCK_BYTES = 8 << 20
-CACHE_WORDS = 800_000
+#: Bytes of text that a task encodes together, and of words that it remembers between such blocks.
+BLOCK_BYTES = 2 << 20
+CACHE_BYTES = 48 << 20
+#: What a remembered word takes besides its characters and ids: its entries in the index and in two arrays.
+WORD_BYTES = 200
 #: Separators for Python's str.split() that the vocabulary's white-space class leaves out.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(rf"[^\S{NOT_SPACE}]+")
@@ -45,7 +49,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -69,11 +73,14 @@ class PairIndexEncoder:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added_pattern = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)")
         self.normalize = Tokenizer.from_str(vocabulary).normalizer.normalize_str
-        self.pretokens = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_pretokens = regex.compile(pattern).findall
+        # Other text is split by the library itself: its tables of letters are of another Unicode version.
+        self.split = Split(Regex(pattern), behavior="removed", invert=True).pre_tokenize_str
         self.token_text = np.empty(max([*vocab.values(), *self.added.values()]) + 1, dtype=object)
         for text, i in [*vocab.items(), *self.added.items()]:
             self.token_text[i] = text
-        characters = _byte_characters()
+        characters = byte_characters()
         self.inner = np.array([vocab[c] for c in characters], dtype=np.int64)
         self.final = np.array([vocab[c + suffix] for c in characters], dtype=np.int64)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -89,10 +96,15 @@ class PairIndexEncoder:
     def forget(self) -> None:
         """Drop remembered words."""
         self.index: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.held = 0
         self.ids = np.empty(0, dtype=np.int32)
         self.starts = np.empty(0, dtype=np.int64)
         self.sizes = np.empty(0, dtype=np.int64)
 
+    def pretokens(self, text: str) -> list[str]:
+        """The words of normalised text."""
+        return self.ascii_pretokens(text) if text.isascii() else [word for word, _ in self.split(text)]
+
     def _note(self, index: list[list[np.ndarray] | None], keys: np.ndarray, at: np.ndarray) -> None:
         """Add the positions of mergeable pairs to the index, by rank."""
         found = np.searchsorted(self.keys, keys)
@@ -165,7 +177,7 @@ class PairIndexEncoder:
         added: dict[int, int] = {}
         for i, chunk in enumerate(chunks):
             text = normal.get(chunk) or chunk.lower()
-            if text.isalpha():
+            if text.isascii() and text.isalpha():
                 words.append(distinct[text])
                 continue
             if "<|" not in chunk or not self.added_pattern.search(chunk):
@@ -191,10 +203,11 @@ class PairIndexEncoder:
         self.starts = np.concatenate((self.starts, ends[:-1] + len(self.ids)))
         self.sizes = np.concatenate((self.sizes, np.diff(ends)))
         self.ids = np.concatenate((self.ids, ids))
+        self.held += sum(map(len, chunks)) + WORD_BYTES * len(chunks) + ids.nbytes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offset at which each text starts (and the last ends)."""
-        if len(self.index) > CACHE_WORDS:
+        if self.held > CACHE_BYTES:
             self.forget()
         known = len(self.index)
         split = [SPACES.sub(" ", t).strip(" ").split(" ") if any(c in t for c in NOT_SPACE) else t.split() for t in texts]
@@ -234,23 +247,24 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text") -> Data
     ``vocabulary`` is the text of the vocabulary file.  A null text counts as
     empty and gets no ids.  Other columns pass through; existing columns of the
     two names are replaced.  Rows are independent, so repeated rows and ties
-    need no rule.
+    need no rule.  Results leave a task block by block, so its memory does not
+    depend on how many rows arrive together.
     """
+    kept = [f for f in docs.schema if f.name not in ("token_ids", "decoded_text")]
+    schema = T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())])
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
-        for texts in batches:
-            parts = []
-            for _, block in text_blocks(texts):
+        for batch in batches:
+            for first, block in text_blocks(batch.column(text)):
                 ids, bounds = encoder.encode(block)
                 decoded = [encoder.decode(ids[a:b]) for a, b in itertools.pairwise(bounds.tolist())]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                parts.append(pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded_text"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded_text", pa.string())]))
+                rows = batch.slice(first, len(block))
+                columns = [rows.column(f.name) for f in kept]
+                yield pa.RecordBatch.from_arrays([*columns, lists, pa.array(decoded, pa.string())], schema.names)
 
-    both = docs.withColumn("_encoded", encoded(text))
-    return both.withColumns({c: F.col("_encoded")[c] for c in ("token_ids", "decoded_text")}).drop("_encoded")
+    return docs.mapInArrow(encoded, schema)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat turns: conv_id, turn, role, text."""
     return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items that must not occur in training texts: item_id, text."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors: vec_id, embedding, label."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
