@@ -7,8 +7,9 @@ itself, so results are the same whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MICROS_PER_DAY = 86_400_000_000
 _MILLIS_PER_DAY = 86_400_000
@@ -19,6 +20,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_day(df: DataFrame, name: str) -> Column:
+    """The day of a date, timestamp or ISO text column, in UTC; null for unreadable text."""
+    kind, value = df.schema[name].dataType, F.col(name)
+    if isinstance(kind, T.StringType):
+        return F.substring(value, 1, 10).try_cast("date")
+    return utc_date(value) if isinstance(kind, T.TimestampType) else value.cast("date")
+
+
 def utc_date_of_millis(ms: Column) -> Column:
     """Calendar date in UTC of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(ms / F.lit(_MILLIS_PER_DAY)).cast("int"))

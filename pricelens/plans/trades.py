@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators import portfolio
 from pricelens.operators import trades as TR
 from pricelens.schemas import TRANSACTIONS
 from pricelens.session import work_path
@@ -64,3 +65,33 @@ WHERE trade_date IS NOT NULL AND type IS NOT NULL AND amount IS NOT NULL
   AND trade_date >= TIMESTAMPTZ '2015-01-01 00:00:00+00' AND trade_date < TIMESTAMPTZ '2027-01-01 00:00:00+00'
 GROUP BY 1, 2, 3
 """
+
+
+def monthly_portfolio_value(spark: SparkSession, data_dir: str, last_month: date = date(2026, 6, 1)) -> DataFrame:
+    """Worth of each traded symbol's holdings at every month's end, with the money paid, received and gained so far."""
+    trades = TR.complete_trades(read_table(spark, data_dir, "ledger_rows"))
+    prices = portfolio.month_prices(*(read_table(spark, data_dir, t) for t in ("coin_history", "stock_history")))
+    return portfolio.monthly_value(trades, prices, last_month)
+
+
+MONTHLY_PORTFOLIO_VALUE_SQL = f"""
+WITH t AS (
+  SELECT symbol, CAST(traded_at AT TIME ZONE 'UTC' AS DATE) AS d, type, amount, price,
+         CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS units FROM ({TRADE_LEDGER_APPEND_SQL})
+  WHERE type IN ('buy', 'sell') AND isfinite(amount) AND isfinite(price)
+), m AS (
+  SELECT symbol, last_day(CAST(unnest(generate_series(date_trunc('month', MIN(d)), DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM t GROUP BY symbol
+), sums AS (
+  SELECT m.symbol, month_end, CAST(SUM(CASE type WHEN 'buy' THEN units ELSE -units END) AS DECIMAL(38,8)) AS units,
+         coalesce(SUM(price * amount) FILTER (type = 'buy'), 0) AS paid_usd,
+         coalesce(SUM(price * amount) FILTER (type = 'sell'), 0) AS received_usd
+  FROM m JOIN t ON t.symbol = m.symbol AND t.d <= month_end GROUP BY m.symbol, month_end
+), prices AS (
+  SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS price_usd FROM coin_history
+  UNION ALL SELECT symbol, price_date, CAST(close_price_usd AS DOUBLE) FROM stock_history WHERE symbol NOT IN (SELECT symbol FROM coin_history)
+)
+SELECT s.symbol, month_end, units, paid_usd, received_usd, price_date, price_usd,
+       CAST(units AS DOUBLE) * price_usd AS value_usd, CAST(units AS DOUBLE) * price_usd + received_usd - paid_usd AS gain_usd
+FROM sums s ASOF LEFT JOIN prices p ON s.symbol = p.symbol AND s.month_end >= p.price_date
+"""
