@@ -169,6 +169,21 @@ def training_windows(prices: DataFrame) -> DataFrame:
     return w.select("symbol", "target_date", fractal_features(F.col("window")).alias("features"), "target")
 
 
+def latest_windows(prices: DataFrame, size: int = WINDOW, value: str = "open_price_usd") -> DataFrame:
+    """The windows around each series' last stored value.
+
+    Per symbol with more than ``size`` rows: last_date, last_value, ``own_window`` (the
+    ``size`` values before the last one) and ``next_window`` (the last ``size`` values,
+    whose target is not known yet).
+    """
+    newest = Window.partitionBy("symbol").orderBy(F.col("price_date").desc())
+    rows = prices.select("symbol", "price_date", F.col(value).cast("double").alias("v"), F.row_number().over(newest).alias("age"))
+    last = rows.where(F.col("age") <= size + 1).groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("price_date", "v"))).alias("rows"))
+    last = last.where(F.size("rows") == size + 1).select("symbol", F.element_at("rows", -1).alias("last"), F.col("rows.v").alias("values"))
+    return last.select("symbol", F.col("last.price_date").alias("last_date"), F.col("last.v").alias("last_value"),
+                       F.slice("values", 1, size).alias("own_window"), F.slice("values", 2, size).alias("next_window"))
+
+
 def symbols_with_windows(prices: DataFrame) -> DataFrame:
     """Symbols with a training window: those with more rows than the test rows and one window take."""
     counts = prices.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))

@@ -87,6 +87,22 @@ def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.pow(F.col("actual") - F.col("predicted"), 2)).alias("mse"))
 
 
+def next_open_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's next daily open, by a model of its whole history, and anchored to the latest open.
+
+    The anchored forecast is scaled by how far the model was off on the latest open.
+    """
+    prices = _prices(spark, data_dir).where(F.col("symbol").isNotNull())
+    windows = M.price_windows(prices).select("symbol", M.fractal_features(F.col("window")).alias("features"), "target")
+    models = M.fit_least_squares(windows, F.col("symbol")).withColumnRenamed("key", "symbol")
+    latest = M.latest_windows(prices).join(models.where(F.col("n_windows") >= M.MIN_WINDOWS), "symbol")
+    by_model = lambda window: M.predict(M.fractal_features(F.col(window)), F.col("intercept"), F.col("coefficients"))
+    scored = latest.select("*", by_model("next_window").alias("predicted"), by_model("own_window").alias("fitted"))
+    return scored.select("symbol", "last_date", F.col("last_value").alias("last_open_price_usd"),
+                         F.date_add("last_date", 1).alias("forecast_date"), "n_windows", "predicted",
+                         F.try_divide(F.col("predicted") * F.col("last_value"), F.col("fitted")).alias("anchored"))
+
+
 HOLDOUT_SPLIT_SQL = """
 SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS open_price_usd,
        CASE WHEN rd <= 40 THEN 'test' ELSE 'train' END AS split,

@@ -36,7 +36,7 @@ def symbol_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One date-ordered CSV file per stock symbol; the lines written, read back."""
     out = work_path(spark, "symbol_csv")
     CX.export_symbol_csv(spark, read_table(spark, data_dir, "stock_history"), out)
-    return CX.read_symbol_csv(spark, out)
+    return CX.read_csv_files(spark, out).withColumnRenamed("path", "file_name")
 
 
 def merged_coin_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +82,10 @@ FROM stock_history GROUP BY symbol, price_date
 """
 
 SYMBOL_CSV_EXPORT_SQL = """
-SELECT replace(symbol, '^', '') || '.csv' AS file_name, price_date AS date,
+SELECT CASE WHEN (SELECT COUNT(DISTINCT o.symbol) FROM stock_history o WHERE replace(o.symbol, '^', '') = replace(s.symbol, '^', '')) > 1
+            THEN symbol ELSE replace(symbol, '^', '') END || '.csv' AS file_name, price_date AS date,
        open_price_usd, close_price_usd, adj_close_price_usd, volume AS total_volume_usd
-FROM stock_history
+FROM stock_history s
 """
 
 

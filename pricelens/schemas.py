@@ -76,6 +76,14 @@ WATCHLISTS = T.StructType([
     T.StructField("output_dir", T.StringType()),
 ])
 
+WORKBOOKS = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TABLES = {
     "coin_history": COIN_HISTORY,
     "stock_history": STOCK_HISTORY,
@@ -85,6 +93,7 @@ TABLES = {
     "forecast_files": FORECAST_FILES,
     "ledger_rows": LEDGER_ROWS,
     "watchlists": WATCHLISTS,
+    "workbooks": WORKBOOKS,
 }
 
 # Stored output tables.
@@ -102,6 +111,25 @@ TRANSACTIONS = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+#: Trades of ledgers, numbered per ledger, and the upload that added them.
+LEDGER_TRADES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("traded_at", T.TimestampType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("fee", T.DoubleType()),
+    T.StructField("workbook_id", T.LongType()),
+])
+
+UNREADABLE_WORKBOOKS = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 FORECAST_DAILY = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("date_pred", T.TimestampType()),

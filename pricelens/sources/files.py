@@ -1,25 +1,13 @@
-"""Forecast CSV files and trade workbooks read straight from storage.
+"""Forecast CSV files read straight from storage.
 
-Files are read whole, one row per file (``wholetext`` text or ``binaryFile``),
-so they spread over tasks file by file and the per-file parsing runs where the
-file is read.
+Files are read whole, one row per file, so they spread over tasks file by file and are
+parsed where they are read.
 """
 
 from __future__ import annotations
 
-import io
-import sys
-import re
-import xml.etree.ElementTree as ET
-import zipfile
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def read_forecast_csv_files(spark: SparkSession, path: str, symbol: str) -> DataFrame:
@@ -38,144 +26,11 @@ def read_forecast_csv_files(spark: SparkSession, path: str, symbol: str) -> Data
         F.col("value").alias("content"))
 
 
-# ---------------------------------------------------------------- workbooks
-
-# Python workers receive the workbook reader by value (standard library, NumPy
-# and pandas only), so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-#: Day zero of workbook date serial numbers (1900 date system).
-_EXCEL_EPOCH = datetime(1899, 12, 30)
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + ord(ch) - 64
-    return n - 1
-
-
-def sheet_rows(data: bytes, sheet: str) -> list[list]:
-    """Cell values of one named sheet of an .xlsx workbook, row by row (strings or floats)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-        rid = next(s.get(f"{{{_NS['r']}}}id") for s in book.find("m:sheets", _NS)
-                   if s.get("name") == sheet)
-        target = targets[rid].lstrip("/")
-        target = target if target.startswith("xl/") else "xl/" + target
-        out = []
-        for row in ET.fromstring(z.read(target)).iter(f"{{{_NS['m']}}}row"):
-            cells = {}
-            for c in row.findall("m:c", _NS):
-                kind, v = c.get("t"), c.find("m:v", _NS)
-                if kind == "s":
-                    val = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    val = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                elif v is None or v.text is None:
-                    val = None
-                elif kind in ("str", "e"):
-                    val = v.text
-                elif kind == "b":
-                    val = v.text == "1"
-                else:
-                    val = float(v.text)
-                cells[_column_index(c.get("r"))] = val
-            width = max(cells) + 1 if cells else 0
-            out.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-        return out
-
-
-LEDGER_SHEET_SCHEMA = T.StructType([
-    T.StructField("workbook", T.StringType()), T.StructField("row_num", T.IntegerType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("trade_date", T.TimestampType()), T.StructField("type", T.StringType()),
-    T.StructField("amount", T.DoubleType()), T.StructField("price", T.DoubleType()),
-    T.StructField("fee", T.DoubleType()), T.StructField("memo", T.StringType())])
-
-
-def _as_float(x):
-    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
-
-
-def _as_text(x):
-    if x is None:
-        return None
-    if isinstance(x, float) and x.is_integer():
-        return str(int(x))
-    return str(x)
-
-
-def _as_time(x):
-    if isinstance(x, float):
-        # Workbook dates are day serials; round to the millisecond they can hold.
-        return (_EXCEL_EPOCH + timedelta(days=x)).replace(microsecond=0) + timedelta(
-            milliseconds=round(((_EXCEL_EPOCH + timedelta(days=x)).microsecond) / 1000))
-    if isinstance(x, str):
-        t = pd.to_datetime(x, errors="coerce")
-        return None if pd.isna(t) else t.to_pydatetime().replace(tzinfo=None)
-    return None
-
-
-def _ledger_reader(root: str, sheet: str, columns: list[str], symbol: str | None,
-                   symbol_column: str | None, memo_column: str | None, nrows: int | None):
-    base = re.sub(r"^[a-z]+:", "", root).rstrip("/") + "/"
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                local = re.sub(r"^[a-z]+:", "", path)
-                name = local[len(base):] if local.startswith(base) else local.rsplit("/", 1)[-1]
-                rows = sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [str(h).strip() if h is not None else "" for h in rows[0][1]]
-                wanted = list(columns) + [c for c in (symbol_column, memo_column) if c]
-                idx = {c: header.index(c) for c in wanted}
-                body = rows[1:] if nrows is None else rows[1:1 + nrows]
-                for num, vals in body:
-                    def cell(c):
-                        i = idx.get(c)
-                        return vals[i] if i is not None and i < len(vals) else None
-                    when, kind, amount, price, fee = (cell(c) for c in columns)
-                    sym = _as_text(cell(symbol_column)) if symbol_column else symbol
-                    memo = _as_text(cell(memo_column)) if memo_column else None
-                    out.append((name, num, sym, _as_time(when), _as_text(kind),
-                                _as_float(amount), _as_float(price), _as_float(fee), memo))
-            if out:
-                frame = pd.DataFrame(out, columns=LEDGER_SHEET_SCHEMA.fieldNames())
-                frame["trade_date"] = pd.to_datetime(frame["trade_date"]).dt.tz_localize("UTC")
-                yield frame
-    return read
-
-
-def read_ledger_workbooks(spark: SparkSession, path: str, symbol: str | None = None,
-                          sheet: str = "Sheet1",
-                          columns: tuple[str, ...] = ("Date", "type", "amount", "price", "fee"),
-                          nrows: int | None = None, symbol_column: str | None = None,
-                          memo_column: str | None = None) -> DataFrame:
-    """Trade worksheet rows from every .xlsx workbook under ``path``.
+def read_forecast_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast CSV files whose folders name them, as landed-file rows.
 
-    ``columns`` name the date, type, amount, price and fee headers of ``sheet``;
-    the symbol is ``symbol`` or, per row, the ``symbol_column`` cell; ``nrows``
-    limits the data rows read per sheet.  ``workbook`` is the file's path
-    under ``path``; dates are read as UTC.  Gives the ``ledger_rows`` layout.
-    Files are read whole (``binaryFile``) and parsed one file at a time in the
-    task that reads them.
+    Files lie in ``file_id=<number>/symbol=<symbol>/landed_us=<microseconds since 1970>``
+    under ``path``.  Gives file_id, symbol, landed_at and content.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx") \
-        .option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInPandas(
-        _ledger_reader(path, sheet, list(columns), symbol, symbol_column, memo_column, nrows),
-        LEDGER_SHEET_SCHEMA)
+    raw = spark.read.schema("value string, file_id long, symbol string, landed_us long").text(path, wholetext=True)
+    return raw.select("file_id", "symbol", F.timestamp_micros("landed_us").alias("landed_at"), F.col("value").alias("content"))
