@@ -1,9 +1,8 @@
 """Incremental-load bookkeeping: high-water marks, backfill windows, insert-if-absent.
 
-Marks and windows are one row per symbol; they grow with the number of
-symbols, so they are joined with ordinary (adaptive) joins rather than forced
-broadcasts: adaptive execution broadcasts them at run time only when their
-measured size is under the broadcast threshold.
+Marks and windows are one row per symbol.  Marks are counted before they are joined:
+up to BROADCAST_MARKS they are broadcast, so that a symbol with a large share of the
+incoming rows is not gathered in one task; beyond that, adaptive execution splits it.
 """
 
 from __future__ import annotations
@@ -13,7 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.sources.tablestore import stage
+
 KEYS = ["symbol", "price_date"]
+#: Most symbols whose marks are broadcast.
+BROADCAST_MARKS = 500_000
 
 
 def high_water_marks(tables: dict[str, DataFrame], column: str = "price_date") -> DataFrame:
@@ -74,6 +77,13 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys=KEYS) -> DataFrame:
     return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
+def with_marks(incoming: DataFrame, marks: DataFrame, key: str = "symbol") -> DataFrame:
+    """Incoming rows with the ``mark`` of their ``key``, null if it has none."""
+    marks = stage(incoming.sparkSession, marks, "marks")
+    small = marks.limit(BROADCAST_MARKS + 1).count() <= BROADCAST_MARKS
+    return incoming.join(F.broadcast(marks) if small else marks, key, "left")
+
+
 def after_high_water_mark(incoming: DataFrame, stored: DataFrame,
                           column: str = "price_date") -> DataFrame:
     """Incoming rows strictly newer than their symbol's latest stored ``column``.
@@ -81,9 +91,8 @@ def after_high_water_mark(incoming: DataFrame, stored: DataFrame,
     Symbols without a mark keep everything; late rows at or before the mark are
     dropped even when they would fill a gap.
     """
-    marks = latest_marks(stored, column)
-    j = incoming.join(marks, "symbol", "left")
-    return j.filter(F.col("mark").isNull() | (F.col(column) > F.col("mark"))).drop("mark")
+    marked = with_marks(incoming, latest_marks(stored, column))
+    return marked.filter(F.col("mark").isNull() | (F.col(column) > F.col("mark"))).drop("mark")
 
 
 def load_report(incoming: DataFrame, existing: DataFrame) -> DataFrame:

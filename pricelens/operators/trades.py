@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.cleaning import strip_ws
 from pricelens.functions.dates import utc_date
+from pricelens.operators.loading import after_high_water_mark
 from pricelens.operators.numbering import number_within
 
 REQUIRED = ["trade_date", "type", "amount", "price", "fee"]
@@ -34,10 +35,7 @@ def number_trades(trades: DataFrame) -> DataFrame:
 
 def trades_to_append(numbered: DataFrame, stored: DataFrame) -> DataFrame:
     """Trades past each symbol's stored count; identical trades on other rows all stay."""
-    counts = stored.groupBy("symbol").agg(F.max("seq").alias("_stored"))
-    return (numbered.join(counts, "symbol", "left")
-            .filter(F.col("_stored").isNull() | (F.col("seq") > F.col("_stored")))
-            .drop("_stored"))
+    return after_high_water_mark(numbered, stored, "seq")
 
 
 def monthly_trade_summary(trades: DataFrame, start: str = "2015-01-01",

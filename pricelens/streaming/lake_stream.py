@@ -3,10 +3,11 @@
 A Structured Streaming query reads the landing folder; each micro-batch is
 parsed and merged exactly like the batch job (insert-if-absent, so stored and
 earlier-batch rows are never replaced).  Progress lives in the stream's
-checkpoint; the batch bookkeeping (payload ids seen, per-year report) is
-written per ``batch_id`` partition, so a batch replayed after a failure
-rewrites its own records instead of adding new ones, and the merge itself adds
-nothing the lake already holds.
+checkpoint; the per-year report is written per ``batch_id`` partition, so a
+batch replayed after a failure rewrites its own records instead of adding new
+ones.  A response that is delivered again adds nothing, since every day it holds
+is in the lake by then; so no list of past responses is kept, and a batch costs
+the same however long the stream has run.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pricelens.sources import lake as LK
 from pricelens.sources import payloads as P
 from pricelens.sources.tablestore import read_or_empty
 
-SEEN_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType()),
-                            T.StructField("batch_id", T.LongType())])
 REPORT_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
                               T.StructField("rows_held", T.LongType()),
                               T.StructField("rows_added", T.LongType()),
@@ -39,25 +38,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: str,
                 lake_path: str, state_path: str) -> None:
     """Merge one micro-batch of landed responses into the lake.
 
-    Payload ids seen in earlier batches add nothing; within the batch the latest
-    fetch of a key wins (ties: larger payload_id).
+    Within the batch the latest fetch of a key wins (ties: larger payload_id).
     """
-    seen = read_or_empty(spark, f"{state_path}/seen", SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-    fresh = batch.join(seen.select("payload_id"), "payload_id", "left_anti")
-    incoming = _FEEDS[kind][1](fresh)
+    incoming = _FEEDS[kind][1](batch)
     load_id = f"{state_path}/{batch_id}"
     touched = [r["year"] for r in LK.merge_into_lake(spark, incoming, lake_path, kind, load_id).collect()]
     # Counted in the lake by load, so that a batch replayed after a stop between
     # the merge and this report still reports the rows that it added at first.
     own = F.col("load_id") == load_id
-    report = (LK.read_lake(spark, lake_path, kind).filter(F.col("year").isin(touched)).groupBy("year")
+    report = (LK.read_lake(spark, lake_path, kind, touched).groupBy("year")
               .agg(F.count_if(~own).alias("rows_held"), F.count_if(own).alias("rows_added")))
     # Each batch replaces only its own partition directory, so a replay
     # rewrites its records instead of adding more.
     report.write.mode("overwrite").parquet(f"{state_path}/report/batch_id={batch_id}")
-    # Written last: marks this batch's payloads as seen.
-    (batch.select("payload_id").distinct()
-     .write.mode("overwrite").parquet(f"{state_path}/seen/batch_id={batch_id}"))
 
 
 def stream_to_lake(spark: SparkSession, landing: str, kind: str, lake_path: str,
