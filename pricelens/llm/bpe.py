@@ -31,6 +31,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from pricelens.llm.tables import read_documents
+from pricelens.llm.text import carrying
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text that a task encodes together, and of words that it remembers between such blocks.
@@ -250,21 +251,22 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text") -> Data
     need no rule.  Results leave a task block by block, so its memory does not
     depend on how many rows arrive together.
     """
-    kept = [f for f in docs.schema if f.name not in ("token_ids", "decoded_text")]
-    schema = T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())])
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(vocabulary)
-        for batch in batches:
-            for first, block in text_blocks(batch.column(text)):
-                ids, bounds = encoder.encode(block)
-                decoded = [encoder.decode(ids[a:b]) for a, b in itertools.pairwise(bounds.tolist())]
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                rows = batch.slice(first, len(block))
-                columns = [rows.column(f.name) for f in kept]
-                yield pa.RecordBatch.from_arrays([*columns, lists, pa.array(decoded, pa.string())], schema.names)
-
-    return docs.mapInArrow(encoded, schema)
+
+    def encode(rows: DataFrame) -> DataFrame:
+        schema = T.StructType([*rows.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())])
+
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = encoder_of(vocabulary)
+            for batch in batches:
+                for first, block in text_blocks(batch.column(text)):
+                    ids, bounds = encoder.encode(block)
+                    decoded = [encoder.decode(ids[a:b]) for a, b in itertools.pairwise(bounds.tolist())]
+                    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+                    yield pa.RecordBatch.from_arrays([*batch.slice(first, len(block)).columns, lists, pa.array(decoded, pa.string())], schema.names)
+
+        return rows.mapInArrow(encoded, schema)
+
+    return carrying(docs, [text], ["token_ids", "decoded_text"], encode)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

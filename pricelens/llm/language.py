@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.bpe import text_blocks
 from pricelens.llm.splits import balanced_sample, held_out
 from pricelens.llm.tables import read_documents
+from pricelens.llm.text import carrying
 
 UNKNOWN = "und"
 #: Trigrams are counted by hash, in this many bins.
@@ -73,7 +74,7 @@ def train(docs: DataFrame, most: int = MAX_TRAINING_DOCS) -> tuple[list[str], np
                     totals[languages[i]] += np.bincount(trigram_bins(text), minlength=BINS)
         yield from listed(totals)
 
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = balanced_sample(labelled, most, "lang")
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
@@ -139,8 +140,9 @@ def with_language(docs: DataFrame, languages: list[str], model: np.ndarray, text
                     rows.append({"lang": languages[found[0][0]], "score": min(1.0, found[0][1]), "mix": [languages[i] for i, _ in found]})
             yield pa.array(rows, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("mix", pa.list_(pa.string()))]))
 
-    found = docs.withColumn("_found", predict(text))
-    return found.withColumns({"lang_pred": F.col("_found")["lang"], "lang_score": F.col("_found")["score"], "lang_mix": F.col("_found")["mix"]}).drop("_found")
+    fields = {"lang_pred": "lang", "lang_score": "score", "lang_mix": "mix"}
+    added = lambda rows: rows.withColumn("_found", predict(text)).withColumns({c: F.col("_found")[f] for c, f in fields.items()})
+    return carrying(docs, [text], list(fields), added)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """License notices in text, by a positional index of rare template words.
 
-Each template keeps only its rarest words, by their document frequency in the
-corpus, with their positions.  A file's words are looked up in that index; every
+Each template keeps only its two rarest words, by their document frequency in the
+corpus, with their positions; common words thus propose nothing.  A file's words are looked up in that index; every
 hit proposes a place for the template (word position less template position).
 Places on which enough rare words agree are verified with the template's
 mandatory phrases.  Only the few hits of a file are compared, so files without a
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_documents
-from pricelens.llm.text import ascii_lower, let
+from pricelens.llm.text import ascii_lower, carrying, let
 
 #: Everything but digits, ASCII lower-case letters and characters outside ASCII separates words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rare words that the index holds of a template.
-RARE_WORDS = 5
+RARE_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -114,8 +114,8 @@ def with_license_places(docs: DataFrame, frequencies: dict[str, int], templates:
         return ok
 
     found = let(F.col("_words"), lambda words: F.array_sort(F.filter(places(words), lambda x: verified(words, x))))
-    measured = docs.withColumn("_words", license_words(F.col(text)))
-    return measured.withColumns({"n_words": F.size("_words").cast("long"), "license_places": found}).drop("_words")
+    added = {"n_words": F.size("_words").cast("long"), "license_places": found}
+    return carrying(docs, [text], list(added), lambda rows: rows.withColumn("_words", license_words(F.col(text))).withColumns(added))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.bpe import encoder_of, read_vocabulary, text_blocks
 from pricelens.llm.tables import read_documents
+from pricelens.llm.text import carrying
 from pricelens.sources.tablestore import stage
 
 CAPACITY = 2048
@@ -107,9 +108,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     gives an empty result; other columns pass through, and existing columns of
     the two names are replaced.
     """
+    return carrying(pieces, ["length"], ["sequence_id", "offset"], lambda rows: _placed(rows, capacity))
+
+
+def _placed(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = stage(spark, pieces.select(*kept, F.monotonically_increasing_id().alias("_row")), "pieces")
+    rows = stage(spark, pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     # A rank within one written partition, plus the pieces of that length in earlier ones: no length is gathered in one task.
     rows = rows.withColumn("_part", F.shiftright("_row", 33))
     counts = rows.groupBy("length", "_part").count()
@@ -121,7 +125,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1).join(before, ["length", "_part"])
     rank = F.col("_rank") + F.col("_before")
     placed = ranked.withColumn("_rank", rank).join(plan, "length").where("_rank >= _first_rank and _rank < _first_rank + _count")
-    return placed.select(*kept, (F.col("_first_sequence") + F.col("_rank") - F.col("_first_rank")).alias("sequence_id"), "offset")
+    return placed.withColumn("sequence_id", F.col("_first_sequence") + F.col("_rank") - F.col("_first_rank"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_documents
-from pricelens.llm.text import SPACE_CHARS, let, space_words
+from pricelens.llm.text import SPACE_CHARS, carrying, let, space_words
 
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -27,6 +27,7 @@ COMMON_WORDS = 24
 #: alone moves the character classes by up to CLASS_NOISE / sqrt(n).
 MAX_CLASS_DISTANCE, CLASS_NOISE, CLASS_MIN_WORDS = 0.16, 1.0, 20
 MAX_WORD_DISTANCE, WORD_MIN_WORDS = 0.29, 100
+MEASURES = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "class_counts", "n_symbols")
 #: The key of documents without a language of their own.
 ANY = ""
 
@@ -144,8 +145,6 @@ def with_verdict(docs: DataFrame, references: list[dict], text: str = "text", la
     common = sorted({w for r in references for w in r["common_words"]})
     kept_words = F.filter("_words", lambda w: w.isin(common)) if common else F.array().cast("array<string>")
     times = let(kept_words, lambda kept: F.transform(F.array_distinct(kept), lambda c: F.struct(c.alias("word"), F.size(F.filter(kept, lambda w: w == c)).alias("n"))))
-    measured = with_measures(docs, text).withColumn("_times", times).drop("_words")
-    measured = measured.withColumn("_lang", F.when(F.col(lang).isin(list(shares)), F.col(lang)).otherwise(F.lit(ANY))).join(table, "_lang")
     characters = F.aggregate("class_counts", F.lit(0).cast("long"), lambda a, x: a + x)
 
     def compared(reference: Column) -> Column:
@@ -162,21 +161,29 @@ def with_verdict(docs: DataFrame, references: list[dict], text: str = "text", la
 
     # The smallest distance would not do: it favours languages without frequent words, from which no text is far.
     nearest = F.when(F.col("n_words") >= CLASS_MIN_WORDS, F.array_min(F.transform("_references", compared)))
-    return (
-        measured.withColumn("_nearest", nearest)
-        .withColumn("class_distance", F.col("_nearest")["classes"])
-        .withColumn("word_distance", F.when(F.col("n_words") >= WORD_MIN_WORDS, F.col("_nearest")["words"]))
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE + CLASS_NOISE / F.sqrt("n_words"), F.lit(True)) & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
-        .drop("_lang", "_references", "_times", "_nearest")
-    )
+    def judged(rows: DataFrame) -> DataFrame:
+        measured = with_measures(rows, text).withColumn("_times", times).drop("_words")
+        measured = measured.withColumn("_lang", F.when(F.col(lang).isin(list(shares)), F.col(lang)).otherwise(F.lit(ANY))).join(table, "_lang")
+        return (
+            measured.withColumn("_nearest", nearest)
+            .withColumn("class_distance", F.col("_nearest")["classes"])
+            .withColumn("word_distance", F.when(F.col("n_words") >= WORD_MIN_WORDS, F.col("_nearest")["words"]))
+            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE + CLASS_NOISE / F.sqrt("n_words"), F.lit(True)) & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
+            .drop("_lang", "_references", "_times", "_nearest")
+        )
+
+    return carrying(docs, [text, lang], [*MEASURES, "class_distance", "word_distance", "base_failed", "kept"], judged)
 
 
 def fit_documents(docs: DataFrame, references: list[dict]) -> DataFrame:
     """The documents that `with_verdict` keeps, with their own columns."""
-    # The optimizer would compute every measure again for a filter moved below them; below a row number it moves none.
-    judged = with_verdict(docs, references).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(docs.columns)
+
+    def fit(rows: DataFrame) -> DataFrame:
+        # The optimizer would compute every measure again for a filter moved below them; below a row number it moves none.
+        return with_verdict(rows, references).withColumn("_row", F.monotonically_increasing_id()).where(F.col("kept") & (F.col("_row") >= 0))
+
+    return carrying(docs, ["text", "lang"], [], fit)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding credentials in text with a trigram index over the rules' own trigrams.
 
-Every rule is a regular expression with a Boolean trigram query derived from the
-strings that each match must contain: all trigrams of one of its alternatives.
+Every rule is a regular expression.  From it follow strings of which each match must
+contain one, and from these a Boolean trigram query: all trigrams of one of them.
 The index holds one bit vector per document, in which bit t tells whether the
 document is in the posting list of trigram t; intersecting posting lists is an
 AND of bits, in place, so no text moves.  Only candidates are verified with the
@@ -10,15 +10,18 @@ expression.  Rules without a mandatory trigram scan every text.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from itertools import batched
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.required import required_strings
 from pricelens.llm.tables import read_documents
-from pricelens.llm.text import ascii_lower, let
+from pricelens.llm.text import ascii_lower, carrying, let
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,12 @@ class Rule:
     """A kind of credential.
 
     Matches of ``pattern`` are taken leftmost first without overlap; those in which
-    ``keep`` is not found are dropped.  ``literals`` are lower-case strings of which
-    each match holds at least one, in either case.
+    ``keep`` is not found are dropped.
     """
 
     kind: str
     pattern: str
     keep: str
-    literals: tuple[str, ...] = ()
 
 
 #: The kinds that every report counts.
@@ -42,20 +43,21 @@ BASE_RULES = (
         "assign",
         r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
         r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}$""",
-        ("password", "passwd", "secret", "token", "api_key", "apikey"),
     ),
-    Rule("access", "AKIA[A-Z0-9]{16,}", ".", ("akia",)),
+    Rule("access", "AKIA[A-Z0-9]{16,}", "."),
     Rule("hex", "[0-9a-f]{24,}", "."),
 )
 #: Further kinds: published formats of private keys and of signed, hosting and chat tokens.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", ".", ("private key",)),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ".", ("eyj",)),
-    Rule("hosting_token", "gh[po]_[A-Za-z0-9]{36,}", ".", ("ghp_", "gho_")),
-    Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}", ".", ("xox",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", "."),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", "."),
+    Rule("hosting_token", "gh[po]_[A-Za-z0-9]{36,}", "."),
+    Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}", "."),
 )
 RULES = BASE_RULES + MORE_RULES
 REDACTED = "[redacted]"
+#: Bits of a number that hold postings.
+WORD_BITS = 63
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -65,16 +67,25 @@ def _trigrams(text: str) -> list[str]:
 
 def trigram_query(rule: Rule) -> list[list[str]]:
     """The rule's mandatory trigrams: any of the lists, each with all its trigrams.  Empty: scan fully."""
-    return [_trigrams(x) for x in rule.literals] if min(map(len, rule.literals), default=0) >= 3 else []
+    return [_trigrams(x) for x in required_strings(rule.pattern)]
 
 
 def trigram_postings(text: Column, vocabulary: list[str]) -> Column:
-    """The document's bits in the posting lists of up to 63 trigrams."""
-    bits = (F.when(F.contains(text, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, t in enumerate(vocabulary))
-    total = next(bits)
-    for bit in bits:
-        total = total.bitwiseOR(bit)
-    return total
+    """The document's bits in the posting lists of the trigrams, WORD_BITS to a number."""
+    numbers = []
+    for part in batched(vocabulary, WORD_BITS):
+        bits = (F.when(F.contains(text, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, t in enumerate(part))
+        numbers.append(reduce(Column.bitwiseOR, bits))
+    return F.array(*numbers) if numbers else F.array().cast("array<bigint>")
+
+
+def _in_all(trigrams: list[str], vocabulary: list[str]) -> Column:
+    """Whether the document is in the posting lists of all these trigrams."""
+    masks: dict[int, int] = defaultdict(int)
+    for t in trigrams:
+        number, bit = divmod(vocabulary.index(t), WORD_BITS)
+        masks[number] |= 1 << bit
+    return reduce(and_, (F.col("_postings")[n].bitwiseAND(F.lit(m)) == m for n, m in masks.items()))
 
 
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
@@ -104,17 +115,18 @@ def with_secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: st
     full = F.coalesce(F.col(text), F.lit(""))
     queries = {r.kind: trigram_query(r) for r in rules}
     vocabulary = sorted({t for q in queries.values() for part in q for t in part})
-    bits = {t: 1 << i for i, t in enumerate(vocabulary)}
     parts = []
     for rank, rule in enumerate(rules):
         candidate = full.rlike(rule.pattern)
         if queries[rule.kind]:
-            masks = [sum(bits[t] for t in set(part)) for part in queries[rule.kind]]
-            has = [F.col("_postings").bitwiseAND(F.lit(m)) == m for m in masks]
-            candidate = reduce(or_, has) & candidate
+            candidate = reduce(or_, (_in_all(part, vocabulary) for part in queries[rule.kind])) & candidate
         parts.append(F.when(candidate, _matches(full, rule, rank)).otherwise(F.array().cast(SPANS)))
-    indexed = docs.withColumn("_postings", trigram_postings(ascii_lower(full), vocabulary))
-    return indexed.withColumn("secret_spans", F.array_sort(F.concat(*parts))).drop("_postings")
+
+    def scan(rows: DataFrame) -> DataFrame:
+        indexed = rows.withColumn("_postings", trigram_postings(ascii_lower(full), vocabulary))
+        return indexed.withColumn("secret_spans", F.array_sort(F.concat(*parts)))
+
+    return carrying(docs, [text], ["secret_spans"], scan)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from pricelens.llm.bpe import text_blocks
 from pricelens.llm.components import connected
 from pricelens.llm.tables import read_documents
+from pricelens.llm.text import carrying
 from pricelens.sources.tablestore import stage
 
 SHINGLE_WORDS = 4
@@ -150,8 +151,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Documents that share an id, or have none, are told apart by their text; repeated
     ones give one row.
     """
-    content = F.xxhash64("text")
-    keyed = docs.withColumn("_key", F.struct(F.coalesce("doc_id", content).alias("id"), content.alias("content")))
-    groups = near_duplicate_groups(keyed, "_key", shingle_words, max_bits)
-    first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        content = F.xxhash64("text")
+        keyed = rows.withColumn("_key", F.struct(F.coalesce("doc_id", content).alias("id"), content.alias("content")))
+        groups = near_duplicate_groups(keyed, "_key", shingle_words, max_bits)
+        first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+        return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+
+    return carrying(docs, ["doc_id", "text"], [], first_of_each)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space, as a regular expression and as characters.
@@ -37,3 +37,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     may otherwise move the array's own expression into the lambda.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def carrying(rows: DataFrame, needed: Sequence[str], added: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on the ``needed`` columns alone; then all columns of ``rows`` and the ``added`` ones.
+
+    The other columns travel in one struct, so they can't clash with columns that
+    ``work`` makes for itself.  Those named like an added column are replaced.
+    """
+    others = [c for c in rows.columns if c not in needed and c not in added]
+    name = lambda c: F.col(f"`{c}`")
+    packed = F.struct(*map(name, others)) if others else F.lit(0)
+    done = work(rows.select(*map(name, needed), packed.alias("_others")))
+    kept = [name(c) if c in needed else F.col("_others").getField(c).alias(c) for c in rows.columns if c not in added]
+    return done.select(*kept, *added)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pricelens.llm.bpe import text_blocks
 from pricelens.llm.splits import bounded_sample, held_out
 from pricelens.llm.tables import read_documents, read_labels
+from pricelens.llm.text import carrying
+from pricelens.sources.tablestore import stage
 
 #: Labelled documents to learn from at most.
 MAX_TRAINING_DOCS = 20_000
@@ -229,14 +231,17 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
                     rows.append({"toxicity": model.probability(found, n), "passages": beyond})
             yield pa.array(rows, pa.struct([("toxicity", pa.float64()), ("passages", pa.list_(passage))]))
 
-    scored = docs.withColumn("_scored", score(text))
-    return scored.withColumns({"toxicity": F.col("_scored")["toxicity"], "toxic_passages": F.col("_scored")["passages"]}).drop("_scored")
+    fields = {"toxicity": "toxicity", "toxic_passages": "passages"}
+    added = lambda rows: rows.withColumn("_scored", score(text)).withColumns({c: F.col("_scored")[f] for c, f in fields.items()})
+    return carrying(docs, [text], list(fields), added)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is toxic, learnt from labelled documents that are not held out."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    labels = read_labels(spark, data_dir).where(~held_out()).select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id"))
+    labels = read_labels(spark, data_dir).where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    # The few labelled texts to learn from are chosen first, and read once for all steps of the training.
+    sample = docs.join(F.broadcast(bounded_sample(labels, MAX_TRAINING_DOCS)), "doc_id")
+    model = train(stage(spark, sample, "labelled-texts"))
     scored = with_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
