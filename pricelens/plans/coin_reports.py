@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.periods import us_date_text
 from pricelens.operators import regimes as R
 from pricelens.operators import series as S
+from pricelens.operators.cycles import cycle_moves
 from pricelens.sources.tables import read_table
 
 
@@ -301,3 +302,28 @@ def approx_change_percentiles(spark: SparkSession, data_dir: str,
     return (c.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_changes"), q.alias("_q"))
             .select("symbol", "n_changes", F.get("_q", 0).alias("p05"),
                     F.get("_q", 1).alias("p50"), F.get("_q", 2).alias("p95")))
+
+
+def halving_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's rise and worst fall in every cycle between two halvings of the bitcoin reward."""
+    return cycle_moves(read_table(spark, data_dir, "coin_history"))
+
+
+HALVING_CYCLES_SQL = """
+WITH c AS (
+  SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS o,
+         CASE WHEN price_date >= '2024-04-19' THEN DATE '2024-04-19' WHEN price_date >= '2020-05-11' THEN DATE '2020-05-11'
+              WHEN price_date >= '2016-07-09' THEN DATE '2016-07-09' WHEN price_date >= '2012-11-28' THEN DATE '2012-11-28' END AS cycle_start
+  FROM coin_history
+), falls AS (
+  SELECT *, 100 * (1 - o / MAX(o) OVER (PARTITION BY symbol, cycle_start ORDER BY price_date)) AS fall FROM c WHERE cycle_start IS NOT NULL
+), g AS (
+  SELECT symbol, cycle_start, COUNT(*) AS n_days, MIN(price_date) AS first_date, arg_min(o, price_date) AS first_open,
+         MAX(o) AS peak_open, MAX(fall) AS max_drop_perc
+  FROM falls GROUP BY symbol, cycle_start
+)
+SELECT g.symbol, g.cycle_start, n_days, first_date, first_open, MIN(price_date) AS peak_date, peak_open,
+       CAST(MIN(price_date) - MAX(g.cycle_start) AS INTEGER) AS days_to_peak, (peak_open / first_open - 1) * 100 AS gain_perc, max_drop_perc
+FROM g JOIN c ON c.symbol = g.symbol AND c.cycle_start = g.cycle_start AND c.o = peak_open
+GROUP BY g.symbol, g.cycle_start, n_days, first_date, first_open, peak_open, max_drop_perc
+"""
