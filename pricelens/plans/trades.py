@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import portfolio
+from pricelens.operators import gains, portfolio
 from pricelens.operators import trades as TR
 from pricelens.schemas import TRANSACTIONS
 from pricelens.session import work_path
@@ -95,3 +95,38 @@ SELECT s.symbol, month_end, units, paid_usd, received_usd, price_date, price_usd
        CAST(units AS DOUBLE) * price_usd AS value_usd, CAST(units AS DOUBLE) * price_usd + received_usd - paid_usd AS gain_usd
 FROM sums s ASOF LEFT JOIN prices p ON s.symbol = p.symbol AND s.month_end >= p.price_date
 """
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale matched to the purchases it came from, first bought first sold, with its gain after fees."""
+    trades = TR.number_trades(TR.complete_trades(read_table(spark, data_dir, "ledger_rows")))
+    return gains.realized_gains(trades)
+
+
+REALIZED_GAINS_SQL = f"""
+WITH t AS (
+  SELECT symbol, seq, traded_at, type = 'buy' AS buy, price, fee, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS units
+  FROM ({TRADE_LEDGER_APPEND_SQL}) WHERE type IN ('buy', 'sell') AND isfinite(amount) AND isfinite(price) AND isfinite(fee)
+), sums AS (
+  SELECT *, coalesce(SUM(units) FILTER (buy) OVER w, 0) AS bought, coalesce(SUM(units) FILTER (NOT buy) OVER w, 0) AS sold
+  FROM t WHERE units > 0 WINDOW w AS (PARTITION BY symbol ORDER BY traded_at, seq)
+), lows AS (
+  SELECT *, LEAST(0, MIN(bought - sold) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS low,
+         LEAST(0, MIN(bought - sold) OVER w) AS new_low
+  FROM sums WINDOW w AS (PARTITION BY symbol ORDER BY traded_at, seq)
+), spans AS (
+  SELECT *, low - new_low AS short, CASE WHEN buy THEN bought ELSE sold + new_low END AS stop,
+         CASE WHEN buy THEN bought - units ELSE sold + new_low - units + low - new_low END AS start
+  FROM lows
+), matches AS (
+  SELECT s.symbol, s.seq AS sell_seq, b.seq AS buy_seq, s.traded_at AS sold_at, b.traded_at AS bought_at,
+         LEAST(s.stop, b.stop) - GREATEST(s.start, b.start) AS units, s.price AS sp, s.fee AS sf, s.units AS su,
+         b.price AS bp, b.fee AS bf, b.units AS bu
+  FROM spans s JOIN spans b ON s.symbol = b.symbol AND NOT s.buy AND b.buy AND s.start < b.stop AND b.start < s.stop AND s.start < s.stop
+  UNION ALL
+  SELECT symbol, seq, NULL, traded_at, NULL, short, price, fee, units, NULL, NULL, NULL FROM spans WHERE short > 0
+)
+SELECT symbol, sell_seq, buy_seq, sold_at, bought_at, CAST(units AS DECIMAL(38,8)) AS units, proceeds_usd, cost_usd, proceeds_usd - cost_usd AS gain_usd
+FROM (SELECT *, u * sp - sf * u / CAST(su AS DOUBLE) AS proceeds_usd, u * bp + bf * u / CAST(bu AS DOUBLE) AS cost_usd
+      FROM (SELECT *, CAST(units AS DOUBLE) AS u FROM matches))
+"""
