@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators import modeling as M
+from pricelens.operators.tuning import length_scores
 from pricelens.sources.tables import read_table
 
 
@@ -103,6 +104,11 @@ def next_open_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.try_divide(F.col("predicted") * F.col("last_value"), F.col("fitted")).alias("anchored"))
 
 
+def price_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each coin's model forecasts with windows of 11 to 30 opens, beside repeating the last open."""
+    return length_scores(_prices(spark, data_dir).where(F.col("symbol").isNotNull()))
+
+
 HOLDOUT_SPLIT_SQL = """
 SELECT symbol, price_date, CAST(open_price_usd AS DOUBLE) AS open_price_usd,
        CASE WHEN rd <= 40 THEN 'test' ELSE 'train' END AS split,

@@ -3,14 +3,14 @@
 import duckdb
 import pytest
 
-from pricelens.plans import coin_reports, corrections, forecasting, history_checks, ingest, lakes, pages, stock_reports, trades
+from pricelens.plans import coin_reports, comparisons, corrections, forecasting, history_checks, ingest, lakes, pages, stock_reports, trades
 
 from .helpers import same_rows
 
 TABLES = ["coin_history", "stock_history", "coin_charts", "bar_payloads", "forecast_pages",
           "forecast_files", "ledger_rows", "watchlists"]
 
-CASES = [(m, name) for m in (coin_reports, stock_reports, ingest, history_checks, corrections, trades, lakes, forecasting, pages)
+CASES = [(m, name) for m in (coin_reports, stock_reports, comparisons, ingest, history_checks, corrections, trades, lakes, forecasting, pages)
          for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")
          and callable(getattr(m, name[:-4].lower(), None))]
 
