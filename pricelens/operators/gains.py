@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.numbering import ranged_within, running_within
 from pricelens.operators.portfolio import UNITS, finite, usable_trades
+from pricelens.sources.tablestore import stage
 
 #: Units are added up as whole steps of 1e-8, since sums of wide decimals with a scale lose digits.
 STEPS = "decimal(38,0)"
@@ -29,7 +30,7 @@ def _spans(trades: DataFrame) -> DataFrame:
     order = ["traded_at", "seq"]
     sums = running_within(ranged_within(moves, "symbol", order), "symbol", order, {"bought": ("sum", "in"), "sold": ("sum", "out")})
     position = F.col("bought") - F.col("sold")
-    before = sums.withColumn("before", position - F.col("in") + F.col("out"))
+    before = stage(trades.sparkSession, sums.withColumn("before", position - F.col("in") + F.col("out")), "positions")
     low = running_within(before, "symbol", order, {"low": ("min", "before")})
     short = F.col("low") - F.least("low", position)
     end = F.when(F.col("buy"), F.col("bought")).otherwise(F.col("sold") + F.least("low", position))
@@ -51,7 +52,7 @@ def realized_gains(trades: DataFrame) -> DataFrame:
     symbol's trades may spread over many tasks.
     """
     trade = F.struct((-F.col("end")).alias("back"), "start", "end", "seq", "traded_at", "steps", "price", "fee")
-    with_spans = _spans(trades)
+    with_spans = stage(trades.sparkSession, _spans(trades), "spans")
     cuts = with_spans.where(F.col("end") > F.col("start")).select(
         "symbol", (-F.col("end")).alias("back"), "buy", F.when(F.col("buy"), trade).alias("purchase"), F.when(~F.col("buy"), trade).alias("sale"))
     order = ["back", "buy"]
