@@ -25,8 +25,8 @@ def complete_trades(ledger_rows: DataFrame) -> DataFrame:
 def number_trades(trades: DataFrame) -> DataFrame:
     """``seq`` = 1, 2, ... per symbol in (workbook, row_num) order.
 
-    Uses the skew-safe numbering: a symbol holding a large share of all trades
-    is numbered across many tasks.
+    A symbol holding a large share of all trades is numbered across many tasks,
+    one workbook's trades at a time.
     """
     numbered = number_within(trades, "symbol", ["workbook", "row_num"], out="seq")
     return numbered.select("symbol", "seq", "traded_at", "type", "amount", "price", "fee",

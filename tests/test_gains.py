@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from pricelens.operators import gains
 from pricelens.operators.gains import realized_gains
 
 SCHEMA = "symbol string, seq long, traded_at timestamp, type string, amount double, price double, fee double"
@@ -59,3 +60,33 @@ def test_matches_a_queue_of_lots(spark, seed):
 
 def test_no_trades(spark):
     assert realized_gains(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def random_trades(n, seed=5):
+    rng = np.random.default_rng(seed)
+    return [("HOT", i + 1, START + dt.timedelta(days=int(rng.integers(900))), str(rng.choice(["buy", "sell"])), float(rng.choice([0.5, 1.0, 3.0, 40.0])), 2.0, 0.0) for i in range(n)]
+
+
+@pytest.mark.parametrize("together", [1, 60])
+def test_a_long_line_is_matched_in_stretches(spark, together):
+    # One purchase covers many later sales, and one sale takes many purchases.
+    late = [("HOT", 801, START + dt.timedelta(days=901), "buy", 5000.0, 2.0, 0.0)]
+    late += [("HOT", 802 + i, START + dt.timedelta(days=902 + i), "sell", 7.0, 2.0, 0.0) for i in range(200)]
+    late += [("HOT", 1002 + i, START + dt.timedelta(days=1200 + i), "buy", 9.0, 2.0, 0.0) for i in range(200)]
+    late += [("HOT", 1202, START + dt.timedelta(days=1500), "sell", 5200.0, 2.0, 0.0)]
+    rows = random_trades(800) + late
+    got = realized_gains(spark.createDataFrame(rows, SCHEMA), together=together).collect()
+    assert len(got) == len({(r.sell_seq, r.buy_seq) for r in got})
+    assert {(r.sell_seq, r.buy_seq): r.units for r in got} == by_queue(rows)
+
+
+def test_trades_are_written_once(spark, monkeypatch):
+    written = []
+
+    def counted(spark, df, name, stage=gains.stage):
+        written.append((out := stage(spark, df, name)).count())
+        return out
+
+    monkeypatch.setattr(gains, "stage", counted)
+    realized_gains(spark.createDataFrame(random_trades(2000), SCHEMA)).collect()
+    assert sum(written) < 1.5 * 2000

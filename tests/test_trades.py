@@ -23,6 +23,13 @@ def test_skew_safe_numbering_matches_row_number(spark):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
+def test_numbering_of_parts_without_a_name(spark):
+    df = spark.createDataFrame([("A", None, 2), ("A", "w", 1), ("A", None, 1), ("A", "v", 7), ("B", None, 3)], "k string, wb string, rn int")
+    got = number_within(df, "k", ["wb", "rn"])
+    assert got.columns == ["k", "wb", "rn", "seq"]
+    assert {tuple(r) for r in got.collect()} == {("A", None, 1, 1), ("A", None, 2, 2), ("A", "v", 7, 3), ("A", "w", 1, 4), ("B", None, 3, 1)}
+
+
 def test_ledger_append_and_rerun(spark, odd, scratch):
     rows = read_table(spark, odd, "ledger_rows")
     first = append_ledger(spark, rows, scratch)
