@@ -75,6 +75,7 @@ class PairIndexEncoder:
         self.added_pattern = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)")
         self.normalize = Tokenizer.from_str(vocabulary).normalizer.normalize_str
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        pattern += "| "
         self.ascii_pretokens = regex.compile(pattern).findall
         # Other text is split by the library itself: its tables of letters are of another Unicode version.
         self.split = Split(Regex(pattern), behavior="removed", invert=True).pre_tokenize_str
@@ -103,7 +104,7 @@ class PairIndexEncoder:
         self.sizes = np.empty(0, dtype=np.int64)
 
     def pretokens(self, text: str) -> list[str]:
-        """The words of normalised text."""
+        """The words of normalised text, and each blank."""
         return self.ascii_pretokens(text) if text.isascii() else [word for word, _ in self.split(text)]
 
     def _note(self, index: list[list[np.ndarray] | None], keys: np.ndarray, at: np.ndarray) -> None:
@@ -173,51 +174,70 @@ class PairIndexEncoder:
         wide = [c for c in wide if "<|" not in c or not self.added_pattern.search(c)]
         normal = dict(zip(wide, self.normalize(" ".join(wide)).split(" "))) if wide else {}
         distinct: dict[str, int] = defaultdict(itertools.count().__next__)
-        words: list[int] = []
-        counts = np.ones(len(chunks), dtype=np.int64)
         added: dict[int, int] = {}
-        for i, chunk in enumerate(chunks):
-            text = normal.get(chunk) or chunk.lower()
-            if text.isascii() and text.isalpha():
-                words.append(distinct[text])
-                continue
-            if "<|" not in chunk or not self.added_pattern.search(chunk):
-                parts = self.pretokens(text)
+        # Chunks that are one word, those split by either pattern, and those with added tokens.
+        whole, narrow, other, special = [], [], [], []
+        texts = [normal.get(c) or c.lower() for c in chunks] if normal else list(map(str.lower, chunks))
+        for i, text in enumerate(texts):
+            if text.isascii():
+                (whole if text.isalpha() else narrow).append(i)
             else:
-                parts, last = [], 0
-                for m in self.added_pattern.finditer(chunk):
-                    parts += self.pretokens(self.normalize(chunk[last : m.start()]))
-                    parts.append(m[0])
-                    added[distinct[m[0]]] = self.added[m[0]]
-                    last = m.end()
-                parts += self.pretokens(self.normalize(chunk[last:]))
-            words += map(distinct.__getitem__, parts)
-            counts[i] = len(parts)
+                other.append(i)
+        marked = {i for i in (*narrow, *other) if "<|" in chunks[i] and self.added_pattern.search(chunks[i])}
+        if marked:
+            special = sorted(marked)
+            narrow, other = ([i for i in group if i not in marked] for group in (narrow, other))
+        words = [np.fromiter(map(distinct.__getitem__, map(texts.__getitem__, whole)), dtype=np.int64, count=len(whole))]
+        counts = [np.ones(len(whole), dtype=np.int64)]
+        for group in (narrow, other):
+            if group:
+                # All chunks of a group are split in one call; a blank stands between two of them.
+                parts = self.pretokens(" ".join(map(texts.__getitem__, group)))
+                at = np.fromiter(map(distinct.__getitem__, parts), dtype=np.int64, count=len(parts))
+                blank = at == distinct[" "]
+                words.append(at[~blank])
+                counts.append(np.diff(np.flatnonzero(np.concatenate(([True], blank, [True])))) - 1)
+        for i in special:
+            parts, last = [], 0
+            for m in self.added_pattern.finditer(chunks[i]):
+                parts += self._normal_pretokens(chunks[i][last : m.start()])
+                parts.append(m[0])
+                added[distinct[m[0]]] = self.added[m[0]]
+                last = m.end()
+            parts += self._normal_pretokens(chunks[i][last:])
+            words.append(np.array([distinct[p] for p in parts], dtype=np.int64))
+            counts.append(np.array([len(parts)]))
         if not distinct:
             distinct["!"]  # an empty chunk alone: nothing refers to this word
         ids, sizes = self.encode_words(list(distinct))
         starts = np.cumsum(sizes) - sizes
         for word, i in added.items():
             ids[starts[word]], sizes[word] = i, 1
-        ids, ends = _gather(ids, starts, sizes, np.array(words, dtype=np.int64))
-        ends = ends[np.concatenate(([0], np.cumsum(counts)))]
-        self.starts = np.concatenate((self.starts, ends[:-1] + len(self.ids)))
-        self.sizes = np.concatenate((self.sizes, np.diff(ends)))
+        ids, ends = _gather(ids, starts, sizes, np.concatenate(words))
+        ends = ends[np.concatenate(([0], np.cumsum(np.concatenate(counts))))]
+        place = np.argsort(np.array([*whole, *narrow, *other, *special], dtype=np.int64))
+        self.starts = np.concatenate((self.starts, ends[:-1][place] + len(self.ids)))
+        self.sizes = np.concatenate((self.sizes, np.diff(ends)[place]))
         self.ids = np.concatenate((self.ids, ids))
         self.held += sum(map(len, chunks)) + WORD_BYTES * len(chunks) + ids.nbytes
 
+    def _normal_pretokens(self, text: str) -> list[str]:
+        return self.pretokens(self.normalize(text))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offset at which each text starts (and the last ends)."""
         if self.held > CACHE_BYTES:
             self.forget()
         known = len(self.index)
         split = [SPACES.sub(" ", t).strip(" ").split(" ") if any(c in t for c in NOT_SPACE) else t.split() for t in texts]
-        at = np.fromiter(map(self.index.__getitem__, itertools.chain.from_iterable(split)), dtype=np.int64)
+        # Only the distinct chunks of these texts are looked up.
+        chunks = pa.array(list(itertools.chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        at = np.fromiter(map(self.index.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)), dtype=np.int64, count=len(chunks.dictionary))
         if len(self.index) > known:
             self._learn(list(itertools.islice(self.index, known, None)))
         words = np.cumsum([0, *map(len, split)])
         del split
-        ids, ends = _gather(self.ids, self.starts, self.sizes, at)
+        ids, ends = _gather(self.ids, self.starts, self.sizes, at[chunks.indices.to_numpy()])
         return ids, ends[words]
 
     def decode(self, ids: np.ndarray) -> str:

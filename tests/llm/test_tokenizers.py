@@ -99,3 +99,15 @@ def test_other_columns_pass_through_encoding(spark):
     r = bpe.with_token_ids(docs, bpe.read_vocabulary()).first()
     assert (r.doc_id, r.text, r._encoded, len(r.token_ids)) == (1, "a b", "x", 2)
     assert bpe.with_token_ids(docs.where(F.lit(False)), bpe.read_vocabulary()).count() == 0
+
+
+def test_new_words_are_split_together(monkeypatch):
+    vocabulary = bpe.read_vocabulary()
+    encoder = bpe.PairIndexEncoder(vocabulary)
+    calls = []
+    monkeypatch.setattr(encoder, "pretokens", lambda text, split=encoder.pretokens: calls.append(text) or split(text))
+    texts = [f"word{i}, (é{i}) don't-{i}" for i in range(50)]
+    ids, bounds = encoder.encode(texts)
+    want = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [w.ids for w in want]
+    assert len(calls) <= 2
