@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.tables import read_documents
 from pricelens.llm.text import SPACE_CHARS, carrying, let, space_words
 
+#: Words in a window, a power of two.
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 #: Classes that are counted by pattern; the rest of a text is white space and other letters.
@@ -62,9 +63,16 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _windows(words: Column) -> Column:
     """The hash of each window of WINDOW words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+
+    def doubled(runs: Column, width: int) -> Column:
+        return let(runs, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + width))))
+
+    # Two neighbouring runs of words make one of twice the width, so no window is read word by word.
+    hashes, width = words, 1
+    while width < WINDOW:
+        hashes, width = doubled(hashes, width), 2 * width
     last = F.size(words) - (WINDOW - 1)
-    return F.when(last > 0, let(hashes, lambda h: F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(h, i, WINDOW)))))
+    return F.when(last > 0, F.slice(hashes, F.lit(1), F.greatest(last, F.lit(0))))
 
 
 def _covered_words(windows: Column) -> Column:
@@ -91,21 +99,23 @@ def language_references(docs: DataFrame) -> list[dict]:
     common_words, and word_share (share of each common word among all words).
     Documents without a language count for none.
     """
-    full = F.coalesce("text", F.lit(""))
-    counted = (
-        docs.where(F.col("lang") != ANY)
-        .select("lang", full.alias("text"), space_words(full).alias("_words"))
-        .withColumn("_classes", class_counts(F.col("text"), F.length(F.array_join("_words", ""))))
-        .select("lang", "_words", "_classes")
-    )
-    sums = counted.groupBy("lang").agg(F.sum(F.size("_words")).alias("words"), F.array(*(F.sum(F.col("_classes")[i]) for i in range(len(CLASSES) + 2))).alias("classes"))
-    words = counted.select("lang", F.explode("_words").alias("word")).where(F.col("word").rlike(r"\p{L}"))
+    labelled = docs.where(F.col("lang") != ANY).select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    counts = labelled.select("lang", F.explode(space_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    # Each distinct word is classified once; white space is what the words leave of the texts.
+    classified = counts.select("lang", "count", class_counts(F.col("word"), F.length("word")).alias("classes"))
+    of_words = classified.groupBy("lang").agg(F.sum("count").alias("words"), F.array(*(F.sum(F.col("classes")[i] * F.col("count")) for i in range(len(CLASSES) + 2))).alias("classes"))
+    sums = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).join(of_words, "lang", "left")
+    # Words without a letter come last.  They are ranked, not dropped: a filter would move below the count and look at every occurrence.
     # Each partition passes on only its own most frequent words, so no language's vocabulary meets in one task.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lettered"), F.desc("count"), "word"))
+    top = counts.withColumn("lettered", F.col("word").rlike(r"\p{L}")).withColumn("rank", rank).where((F.col("rank") <= COMMON_WORDS) & F.col("lettered"))
     common = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     rows = sums.join(common, "lang", "left").orderBy("lang").collect()
-    found = [(r["lang"], r["words"], r["classes"], {x["word"]: x["count"] for x in r["common"] or []}) for r in rows]
+    found = []
+    for r in rows:
+        classes = r["classes"] or [0] * (len(CLASSES) + 2)
+        classes[len(CLASSES)] = r["chars"] - sum(classes)
+        found.append((r["lang"], r["words"] or 0, classes, {x["word"]: x["count"] for x in r["common"] or []}))
     return [
         {"lang": lang, "class_share": [c / max(1, sum(classes)) for c in classes], "common_words": list(common), "word_share": [n / max(1, words) for n in common.values()]}
         for lang, words, classes, common in found
