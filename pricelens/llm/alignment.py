@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pricelens.llm.bpe import CACHE_BYTES, NOT_SPACE, WORD_BYTES, byte_characters, read_vocabulary, text_blocks
+from pricelens.llm.bpe import NOT_SPACE, WORD_BYTES, byte_characters, read_vocabulary, text_blocks
 from pricelens.llm.tables import read_documents
 from pricelens.sources.tablestore import stage
 
@@ -45,6 +45,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD = re.sub("[NWB]", lambda m: {"N": rf"[\S{NOT_SPACE}]", "W": rf"[^\S{NOT_SPACE}]", "B": rf"[^\S {NOT_SPACE}]"}[m[0]], r"W*N+(?:BW*(?:N+|\Z))*|W+")
 #: Words that are handed to the tokenizers at once.
 RUN = 64
+#: Bytes of aligned words that a task remembers.
+CACHE_BYTES = 48 << 20
 #: Every so many offsets, one is searched from afar; those between start from its place.
 STRIDE = 16
 #: A table of id pairs with more rows than this is joined by a shuffle instead of a broadcast.

@@ -17,8 +17,9 @@ import functools
 import itertools
 import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,14 @@ from pricelens.llm.text import carrying
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text that a task encodes together, and of words that it remembers between such blocks.
 BLOCK_BYTES = 2 << 20
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 96 << 20
 #: What a remembered word takes besides its characters and ids: its entries in the index and in two arrays.
 WORD_BYTES = 200
 #: Separators for Python's str.split() that the vocabulary's white-space class leaves out.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(rf"[^\S{NOT_SPACE}]+")
+#: Words of lower-case letters that every Unicode version has as letters.
+LATIN_WORD = re.compile("[a-z\xdf-\xf6\xf8-\u017f]+")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -64,6 +67,11 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at: np.nd
     return values[np.arange(bounds[-1]) + np.repeat(starts[at] - bounds[:-1], runs)], bounds
 
 
+def _each(test: Callable[[str], object], texts: Iterable[str], count: int | None = None) -> np.ndarray:
+    """Whether each text passes the test."""
+    return np.fromiter(map(bool, map(test, texts)), dtype=bool, count=len(texts) if count is None else count)
+
+
 class PairIndexEncoder:
     """Encodes words by the pair occurrence index and remembers their ids."""
 
@@ -170,23 +178,22 @@ class PairIndexEncoder:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode chunks of text without white space that are not yet known."""
-        wide = [c for c in chunks if not c.isascii()]
-        wide = [c for c in wide if "<|" not in c or not self.added_pattern.search(c)]
-        normal = dict(zip(wide, self.normalize(" ".join(wide)).split(" "))) if wide else {}
+        # Chunks that are one word, those split by either pattern, and those with added tokens.
+        special = [i for i, c in enumerate(chunks) if "<|" in c and self.added_pattern.search(c)]
+        texts = list(map(str.lower, chunks))
+        marked = np.zeros(len(chunks), dtype=bool)
+        marked[special] = True
+        wide = np.flatnonzero(~_each(str.isascii, chunks) & ~marked).tolist()
+        if wide:
+            for i, text in zip(wide, self.normalize(" ".join(map(chunks.__getitem__, wide))).split(" ")):
+                texts[i] = text or texts[i]
+        ascii_only = _each(str.isascii, texts)
+        one_word = _each(str.isalpha, texts) & ~marked
+        unsure = np.flatnonzero(one_word & ~ascii_only)
+        one_word[unsure] = _each(LATIN_WORD.fullmatch, map(texts.__getitem__, unsure.tolist()), len(unsure))
+        whole, narrow, other = (np.flatnonzero(x).tolist() for x in (one_word, ascii_only & ~one_word & ~marked, ~ascii_only & ~one_word & ~marked))
         distinct: dict[str, int] = defaultdict(itertools.count().__next__)
         added: dict[int, int] = {}
-        # Chunks that are one word, those split by either pattern, and those with added tokens.
-        whole, narrow, other, special = [], [], [], []
-        texts = [normal.get(c) or c.lower() for c in chunks] if normal else list(map(str.lower, chunks))
-        for i, text in enumerate(texts):
-            if text.isascii():
-                (whole if text.isalpha() else narrow).append(i)
-            else:
-                other.append(i)
-        marked = {i for i in (*narrow, *other) if "<|" in chunks[i] and self.added_pattern.search(chunks[i])}
-        if marked:
-            special = sorted(marked)
-            narrow, other = ([i for i in group if i not in marked] for group in (narrow, other))
         words = [np.fromiter(map(distinct.__getitem__, map(texts.__getitem__, whole)), dtype=np.int64, count=len(whole))]
         counts = [np.ones(len(whole), dtype=np.int64)]
         for group in (narrow, other):
@@ -229,14 +236,17 @@ class PairIndexEncoder:
         if self.held > CACHE_BYTES:
             self.forget()
         known = len(self.index)
-        split = [SPACES.sub(" ", t).strip(" ").split(" ") if any(c in t for c in NOT_SPACE) else t.split() for t in texts]
+        if any(c in t for t in texts for c in NOT_SPACE):
+            split = pa.array([SPACES.sub(" ", t).strip(" ").split(" ") for t in texts], pa.large_list(pa.large_string()))
+        else:
+            split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
         # Only the distinct chunks of these texts are looked up.
-        chunks = pa.array(list(itertools.chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        chunks = split.flatten().dictionary_encode()
+        words = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)))
+        del split
         at = np.fromiter(map(self.index.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)), dtype=np.int64, count=len(chunks.dictionary))
         if len(self.index) > known:
             self._learn(list(itertools.islice(self.index, known, None)))
-        words = np.cumsum([0, *map(len, split)])
-        del split
         ids, ends = _gather(self.ids, self.starts, self.sizes, at[chunks.indices.to_numpy()])
         return ids, ends[words]
 
@@ -251,13 +261,13 @@ def encoder_of(vocabulary: str) -> PairIndexEncoder:
     return PairIndexEncoder(vocabulary)
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """The texts in runs of about BLOCK_BYTES (or one longer text), each with its first row; null counts as empty."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """The texts in runs of about ``block_bytes`` (or one longer text), each with its first row; null counts as empty."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         done = sizes[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(sizes, done + BLOCK_BYTES)))
+        last = max(first + 1, int(np.searchsorted(sizes, done + block_bytes)))
         yield first, [t or "" for t in texts.slice(first, last - first).to_pylist()]
         first = last
 

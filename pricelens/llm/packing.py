@@ -28,6 +28,8 @@ CAPACITY = 2048
 END_ID = 1
 #: A plan with more rows than this is joined by a shuffle instead of a broadcast.
 BROADCAST_SLOTS = 200_000
+#: Bytes of text that a task encodes together: the more, the fewer words are encoded again.
+BLOCK_BYTES = 8 << 20
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
@@ -44,7 +46,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
         for batch in batches:
-            for first, block in text_blocks(batch.column("text")):
+            for first, block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)
                 ids = np.insert(ids, bounds[1:], end_id)
                 tokens = np.diff(bounds) + 1

@@ -111,3 +111,15 @@ def test_new_words_are_split_together(monkeypatch):
     want = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [w.ids for w in want]
     assert len(calls) <= 2
+
+
+def test_plain_words_with_accents_are_not_split(monkeypatch):
+    vocabulary = bpe.read_vocabulary()
+    encoder = bpe.PairIndexEncoder(vocabulary)
+    calls = []
+    monkeypatch.setattr(encoder, "pretokens", lambda text, split=encoder.pretokens: calls.append(text) or split(text))
+    texts = ["Élan über naïve", "señor\u2003forêt  ŝipo ", ""]
+    ids, bounds = encoder.encode(texts)
+    want = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [w.ids for w in want]
+    assert all(not text.strip() for text in calls)
