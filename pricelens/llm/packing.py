@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.bpe import encoder_of, read_vocabulary, text_blocks
+from pricelens.llm.bpe import BLOCK_BYTES, encoder_of, read_vocabulary, text_blocks
 from pricelens.llm.tables import read_documents
 from pricelens.llm.text import carrying
 from pricelens.sources.tablestore import stage
@@ -28,8 +28,8 @@ CAPACITY = 2048
 END_ID = 1
 #: A plan with more rows than this is joined by a shuffle instead of a broadcast.
 BROADCAST_SLOTS = 200_000
-#: Bytes of text that a task encodes together: the more, the fewer words are encoded again.
-BLOCK_BYTES = 8 << 20
+#: Bytes of text that a task encodes together where it returns no ids: the more, the fewer words are encoded again.
+LARGE_BLOCK_BYTES = 8 << 20
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
         for batch in batches:
-            for first, block in text_blocks(batch.column("text"), BLOCK_BYTES):
+            for first, block in text_blocks(batch.column("text"), BLOCK_BYTES if with_ids else LARGE_BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)
                 ids = np.insert(ids, bounds[1:], end_id)
                 tokens = np.diff(bounds) + 1
